@@ -132,9 +132,23 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS_DDL[name])
 
 
+def columns_of(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a table, read from its DDL without a Spark session."""
+    out, depth, token = [], 0, ""
+    for ch in SCHEMAS_DDL[name] + ",":
+        if ch == "," and depth == 0:
+            col, typ = token.strip().split(" ", 1)
+            out.append((col, typ.strip()))
+            token = ""
+            continue
+        depth += {"(": 1, ")": -1}.get(ch, 0)
+        token += ch
+    return out
+
+
 def key_of(name: str) -> str:
     """First column of a table: its row id."""
-    return schema_of(name).fieldNames()[0]
+    return columns_of(name)[0][0]
 
 
 def use_utc(spark: SparkSession) -> None:
