@@ -185,11 +185,11 @@ def user_journey_paths(spark: SparkSession, data_dir: str, days: int = 7, top: i
     ordered = F.array_sort(F.filter(steps, lambda x: x["t"].isNotNull()))
     paths = per_user.select(F.array_join(F.transform(ordered, lambda x: x["s"]), ">").alias("path"))
     counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("users"))
-    total = counts.agg(F.sum("users").alias("total"))
+    # One row per distinct path: at most the ordered subsets of seven stages.
+    counts = counts.withColumn("total", F.sum("users").over(Window.partitionBy()))
     top_rows = counts.orderBy(F.col("users").desc(), F.col("path").asc()).limit(top)
-    out = (top_rows.crossJoin(total)
-           .withColumn("rank", F.row_number().over(
-               Window.orderBy(F.col("users").desc(), F.col("path").asc())))
+    out = (top_rows
+           .withColumn("rank", F.row_number().over(Window.orderBy(F.col("users").desc(), F.col("path").asc())))
            .withColumn("share", ratio("users", "total")))
     return conform(out, "rank int, path string, users bigint, share double")
 
