@@ -79,3 +79,33 @@ def test_checkout_monitor_restart_equals_one_pass(spark, data_root, scratch_dir,
     events.start_checkout_monitor(spark, inbox, facts, ck, max_files_per_trigger=1).awaitTermination()
     assert_matches_sql(events.checkout_monitor_view(spark, facts), os.path.join(data_root, "odd"),
                        events.LIVE_CHECKOUT_MONITOR_SQL)
+
+
+def test_status_current_any_split_and_replay(spark, data_root, scratch_dir):
+    from cartpulse.streaming import upserts
+    odd = os.path.join(data_root, "odd")
+    staged = split_by(os.path.join(odd, "order_status_log.parquet"), "status_event_id",
+                      os.path.join(scratch_dir, "log"), 4)
+    state, ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
+    upserts.start_status_current(spark, os.path.join(scratch_dir, "log"), state, ck,
+                                 max_files_per_trigger=1).awaitTermination()
+    table = upserts.VersionedTable(spark, state, upserts.STATUS_STATE)
+    assert len(table.versions()) == len(staged)
+    assert_matches_sql(upserts.status_view(table.read()), odd, upserts.ORDER_STATUS_CURRENT_SQL)
+    # Replaying a batch on top of the final state changes nothing.
+    replayed = upserts.merge_status(table.read(), spark.read.parquet(staged[1]))
+    assert_matches_sql(upserts.status_view(replayed), odd, upserts.ORDER_STATUS_CURRENT_SQL)
+
+
+def test_profile_upsert_any_split(spark, data_root, scratch_dir):
+    from cartpulse.streaming import upserts
+    odd = os.path.join(data_root, "odd")
+    sources = {}
+    for table, col in (("app_users", "first_seen_at"), ("shop_orders", "order_placed_at"),
+                       ("app_sessions", "session_started_at")):
+        split_by(os.path.join(odd, f"{table}.parquet"), col, os.path.join(scratch_dir, table), 3)
+        sources[table] = os.path.join(scratch_dir, table)
+    state, ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
+    upserts.start_profile_upsert(spark, sources, state, ck, max_files_per_trigger=1).awaitTermination()
+    view = upserts.profile_view(upserts.VersionedTable(spark, state, upserts.PROFILE_STATE).read())
+    assert_matches_sql(view, odd, upserts.USER_PROFILE_UPSERT_SQL)
