@@ -109,3 +109,53 @@ def test_profile_upsert_any_split(spark, data_root, scratch_dir):
     upserts.start_profile_upsert(spark, sources, state, ck, max_files_per_trigger=1).awaitTermination()
     view = upserts.profile_view(upserts.VersionedTable(spark, state, upserts.PROFILE_STATE).read())
     assert_matches_sql(view, odd, upserts.USER_PROFILE_UPSERT_SQL)
+
+
+def test_sla_alerts_restart_equals_one_pass(spark, data_root, scratch_dir):
+    from cartpulse.streaming import sla
+    odd = os.path.join(data_root, "odd")
+    split_by(os.path.join(odd, "order_status_log.parquet"), "status_timestamp", os.path.join(scratch_dir, "log"), 4)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    src = os.path.join(scratch_dir, "log")
+    # The feed is in time order, so a zero watermark delay loses nothing and lets
+    # orders still open at the end of one file time out before the next arrives.
+    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds", max_files_per_trigger=2).awaitTermination()
+    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds", max_files_per_trigger=1).awaitTermination()
+    assert_matches_sql(sla.breaches_view(spark, out), odd, sla.DELIVERY_SLA_ALERTS_SQL)
+    alerts = sla.alerts_view(spark, out)
+    # One alert per order at most, and every alerted order is a breach.
+    assert alerts.count() == alerts.select("order_id").distinct().count()
+    breached = {r["order_id"] for r in sla.breaches_view(spark, out).collect()}
+    assert {r["order_id"] for r in alerts.collect()} <= breached
+
+
+def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from cartpulse.streaming import sla
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+    def log(rows):
+        # Made-up transitions for the test: (status_event_id, order_id, status, minutes after t0).
+        return pa.table({"status_event_id": [r[0] for r in rows], "order_id": [r[1] for r in rows],
+                         "order_status": [r[2] for r in rows],
+                         "status_timestamp": pa.array([t0 + dt.timedelta(minutes=r[3]) for r in rows],
+                                                      pa.timestamp("us", tz="UTC")),
+                         "reason_code": pa.array([None] * len(rows), pa.string())})
+    src = os.path.join(scratch_dir, "log")
+    os.makedirs(src)
+    pq.write_table(log([(1, 1, "placed", 0), (2, 2, "placed", 0), (3, 2, "delivered", 10)]),
+                   os.path.join(src, "a.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds").awaitTermination()
+    assert sla.alerts_view(spark, out).count() == 0
+    # Later traffic moves event time past the deadlines of orders 1 and 3; each alerts exactly once.
+    pq.write_table(log([(4, 3, "placed", 120), (5, 1, "placed", 0)]), os.path.join(src, "b.parquet"))
+    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds").awaitTermination()
+    pq.write_table(log([(6, 4, "placed", 240)]), os.path.join(src, "c.parquet"))
+    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds").awaitTermination()
+    assert sorted(r["order_id"] for r in sla.alerts_view(spark, out).collect()) == [1, 3]
+    breaches = {r["order_id"]: r for r in sla.breaches_view(spark, out).collect()}
+    assert set(breaches) == {1, 3, 4} and breaches[1]["final_at"] is None
