@@ -79,7 +79,7 @@ def review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six result tables as CSV and the metric set as JSON; return the metrics."""
-    out_dir = out_dir or job_dir(spark, "product_review")
+    out_dir = out_dir or job_dir(spark, "product_review", data_dir)
     for name, job in RESULT_TABLES.items():
         (job(spark, data_dir).coalesce(1).write.mode("overwrite").option("header", "true")
          .csv(f"{out_dir}/{name}"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins at run
@@ -14,6 +16,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (dedup keys, per-order trackers) kept in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -42,6 +47,9 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job inside the shared root."""
-    return f"{shared_root(spark)}/cartpulse/{job}"
+def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """Default output folder of a job inside the shared root, one per source folder."""
+    base = f"{shared_root(spark)}/cartpulse/{job}"
+    if data_dir is None:
+        return base
+    return f"{base}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

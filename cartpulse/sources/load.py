@@ -94,7 +94,7 @@ def raw_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A rerun replaces the earlier output. The report has one row per table and
     ``rows_read = rows_written + rows_quarantined + repeats_removed``.
     """
-    out_dir = out_dir or job_dir(spark, "raw_table_load")
+    out_dir = out_dir or job_dir(spark, "raw_table_load", data_dir)
     rows = []
     for table in TABLE_NAMES:
         c = load_table(spark, data_dir, table, out_dir)

@@ -85,7 +85,7 @@ def csv_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     Per table: rows loaded, loaded rows equal to a source row (multiset
     intersection, nulls equal), and rows that could not be read.
     """
-    out_dir = out_dir or job_dir(spark, "csv_snapshot")
+    out_dir = out_dir or job_dir(spark, "csv_snapshot", data_dir)
     frames = []
     for table in TABLE_NAMES:
         path = f"{out_dir}/{table}"
@@ -128,7 +128,7 @@ def sample_extract(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``orderBy(key).limit(n)`` runs as a per-task top-n followed by a merge, so no
     task ever sorts a whole table.
     """
-    out_dir = out_dir or job_dir(spark, "samples")
+    out_dir = out_dir or job_dir(spark, "samples", data_dir)
     frames = []
     for table in TABLE_NAMES:
         key = key_of(table)
@@ -165,7 +165,7 @@ def row_count_manifest(spark: SparkSession, data_dir: str, out_path: str | None
     The manifest goes next to the tables when the data folder is writable; pass
     ``out_path`` (or rely on the shared job folder) when it is not.
     """
-    out_path = out_path or job_dir(spark, "manifest")
+    out_path = out_path or job_dir(spark, "manifest", data_dir)
     manifest = manifest_rows(spark, data_dir)
     ts_format = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     manifest.coalesce(1).write.mode("overwrite").option("timestampFormat", ts_format).json(out_path)

@@ -3,8 +3,6 @@ and versioned tables merged one micro-batch at a time."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +31,7 @@ def table_glob(data_dir: str, table: str) -> str:
 
 def run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Per-source folder of a streaming job (state, checkpoints and output) in the shared root."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{digest}"
+    return job_dir(spark, job, data_dir)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
