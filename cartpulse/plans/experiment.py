@@ -123,12 +123,13 @@ def proportion_test_columns(n_a: Column, x_a: Column, n_b: Column, x_b: Column)
     """
     ok = (n_a > 0) & (n_b > 0)
     na, nb = n_a.cast("double"), n_b.cast("double")
-    ra, rb = x_a / na, x_b / nb
+    one = F.lit(1.0)
+    ra, rb = F.try_divide(x_a, na), F.try_divide(x_b, nb)
     diff = rb - ra
-    pooled = (x_a + x_b) / (na + nb)
-    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / na + F.lit(1.0) / nb))
+    pooled = F.try_divide(x_a + x_b, na + nb)
+    se = F.sqrt(pooled * (one - pooled) * (F.try_divide(one, na) + F.try_divide(one, nb)))
     z = F.when(ok & (se > 0), diff / se)
-    se_diff = F.sqrt(ra * (F.lit(1.0) - ra) / na + rb * (F.lit(1.0) - rb) / nb)
+    se_diff = F.sqrt(F.try_divide(ra * (one - ra), na) + F.try_divide(rb * (one - rb), nb))
     return {
         "control_rate": F.when(ok, ra), "treatment_rate": F.when(ok, rb), "diff": F.when(ok, diff),
         "z": z, "p_value": two_sided_p(z),
@@ -151,7 +152,7 @@ def sample_size_per_arm(spark: SparkSession, data_dir: str, delta: float = 0.01,
     """Users per arm needed to detect an absolute lift of ``delta`` over the control's
     first-order conversion with 80% power at two-sided 5%."""
     arms = _arms(first_order_readout(spark, data_dir, days))
-    p1 = F.col("x_a") / F.col("n_a").cast("double")
+    p1 = F.try_divide(F.col("x_a"), F.col("n_a").cast("double"))
     p2 = p1 + F.lit(delta)
     z = (Z_ALPHA_HALF_5PCT + Z_POWER_80PCT) ** 2
     n = F.ceil(F.lit(z) * (p1 * (F.lit(1.0) - p1) + p2 * (F.lit(1.0) - p2)) / F.lit(delta * delta))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.functions.columns import ratio
 from cartpulse.plans import acquisition, experiment, funnel, monetization, retention, rootcause
 from cartpulse.session import job_dir
 from cartpulse.sources.tables import Tables
@@ -56,7 +57,7 @@ def review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     test = (experiment.two_proportion_test(spark, data_dir)
             .select("experiment_id", F.col("control_rate").alias("experiment_control_rate"),
                     F.col("treatment_rate").alias("experiment_treatment_rate"),
-                    (F.col("treatment_rate") / F.col("control_rate") - 1).alias("experiment_relative_lift"),
+                    (ratio("treatment_rate", "control_rate") - 1).alias("experiment_relative_lift"),
                     (F.col("diff") * 100).alias("experiment_absolute_lift_pp"),
                     F.col("p_value").alias("experiment_p_value"),
                     (F.col("ci_low") * 100).alias("experiment_ci_low_pp"),

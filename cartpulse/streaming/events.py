@@ -209,3 +209,12 @@ SELECT date_trunc('hour', started_at) AS hour, cart_band, count(*) AS checkouts,
        (count(*) FILTER (WHERE attempted))::DOUBLE / count(*) AS attempt_rate
 FROM f GROUP BY 1, 2
 """
+
+
+EVENT_STREAM_DEDUP_SQL = """
+WITH e AS (SELECT DISTINCT * FROM app_events)
+SELECT *, coalesce(json_valid(event_properties)
+                   AND json_type(CASE WHEN json_valid(event_properties) THEN event_properties END) = 'OBJECT', false)
+          AS properties_valid
+FROM e
+"""
