@@ -9,7 +9,8 @@ a model never sees the period it is judged on.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,18 +27,42 @@ def logistic_pipeline(categorical: list[str], numeric: list[str], label: str = "
                       reg: float = 0.01) -> Pipeline:
     """Index and one-hot the categorical columns, assemble with the numeric ones, fit a
     regularized logistic regression."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    # One multi-column indexer: a single pass over the training rows for all labels.
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
                         handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features",
                           handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
                             maxIter=100, standardization=True)
-    return Pipeline(stages=[*idx, enc, asm, lr])
+    return Pipeline(stages=[idx, enc, asm, lr])
 
 
-def positive_probability(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("score", vector_to_array("probability")[1])
+def fit_on(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` with the training rows persisted for the duration of the fit: the
+    indexer pass and every optimizer iteration then read the materialized rows instead of
+    re-running the joins behind them. Lost blocks are recomputed from lineage."""
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
+
+
+def score_with(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``score``, the positive-class probability, to ``df``.
+
+    The feature stages of the fitted pipeline build the feature vector; the logistic
+    function is then applied as a column expression over the fitted coefficients
+    (one per feature, so bounded by the one-hot widths). Scoring stays in generated
+    code, and no fitted estimator, with its training summary, travels to the tasks.
+    """
+    *prep, lr = model.stages
+    feats = PipelineModel(prep).transform(df)
+    weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(float(lr.intercept)), lambda acc, v: acc + v)
+    return feats.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
 # ------------------------------------------------------------------------ checkout abandonment
@@ -88,8 +113,8 @@ def checkout_abandonment_model(spark: SparkSession, data_dir: str, split_at: str
                                 .alias("label"))
     cut = ts_lit(split_at)
     train = feats.where(F.col("checkout_started_at") < cut).join(labels, "checkout_id")
-    model = logistic_pipeline(ABANDON_CATEGORICAL, ABANDON_NUMERIC).fit(train)
-    scored = positive_probability(model.transform(feats.where(F.col("checkout_started_at") >= cut)))
+    model = fit_on(logistic_pipeline(ABANDON_CATEGORICAL, ABANDON_NUMERIC), train)
+    scored = score_with(model, feats.where(F.col("checkout_started_at") >= cut))
     return conform(scored.withColumnRenamed("score", "abandon_score"), "checkout_id bigint, abandon_score double")
 
 
@@ -144,8 +169,8 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str, holdout_from
                 .withColumn("split", F.when(F.col("first_seen_at") < ts_lit(holdout_from), F.lit("train"))
                             .otherwise(F.lit("holdout"))))
     numeric = ["serviceable", "signed_up", "acquisition_cost_d"] + [f"n_{n}" for n in FIRST_DAY_EVENTS]
-    model = logistic_pipeline(PROPENSITY_CATEGORICAL, numeric).fit(labelled.where(F.col("split") == "train"))
-    scored = positive_probability(model.transform(labelled))
+    model = fit_on(logistic_pipeline(PROPENSITY_CATEGORICAL, numeric), labelled.where(F.col("split") == "train"))
+    scored = score_with(model, labelled)
     out = scored.select("user_id", "split", F.col("score").alias("propensity"),
                         (F.col("label") > 0).alias("converted_7d"))
     return conform(out, "user_id bigint, split string, propensity double, converted_7d boolean")

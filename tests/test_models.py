@@ -34,3 +34,20 @@ def test_propensity_beats_chance_on_held_out_users(spark, data_root):
     assert held.count() > 500
     assert scored.count() == read_table(spark, data_dir, "app_users").count()
     assert _auc(held, "propensity", "converted_7d") >= 0.6
+
+
+def test_expression_scores_match_the_fitted_model(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    # Small made-up training rows, with an unseen label and a null among the scored ones.
+    train = spark.createDataFrame(
+        [("a", 1.0, 1.0), ("a", 2.0, 1.0), ("b", 0.5, 0.0), ("b", 3.0, 0.0), ("c", 1.5, 1.0), ("c", 0.1, 0.0),
+         ("a", 0.2, 0.0), ("b", 2.5, 1.0)],
+        "kind string, x double, label double")
+    model = models.fit_on(models.logistic_pipeline(["kind"], ["x"]), train)
+    unseen = spark.createDataFrame([("a", 1.2), ("z", 0.7), (None, 2.0)], "kind string, x double")
+    ours = models.score_with(model, unseen).select("kind", "x", "score")
+    theirs = model.transform(unseen).select("kind", "x", vector_to_array("probability")[1].alias("p"))
+    got = {(r.kind, r.x): r.score for r in ours.collect()}
+    for r in theirs.collect():
+        assert abs(got[(r.kind, r.x)] - r.p) < 1e-9
