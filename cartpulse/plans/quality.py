@@ -387,27 +387,49 @@ FROM stores s LEFT JOIN d USING (store_name) GROUP BY city
 """
 
 
+def _profile_value(c: Column, type_name: str) -> tuple[Column, Column]:
+    """A value as (num, text) with exactly one side set (both null for null): whole
+    numbers, flags, dates and timestamps map one-to-one onto 64-bit numbers, which
+    group faster than their text; other values keep their exact text."""
+    num = {"long": c, "integer": c.cast("bigint"), "short": c.cast("bigint"), "byte": c.cast("bigint"),
+           "boolean": c.cast("bigint"), "date": F.unix_date(c).cast("bigint"),
+           "timestamp": F.unix_micros(c)}.get(type_name)
+    if num is not None:
+        return num.alias("num"), F.lit(None).cast("string").alias("text")
+    return F.lit(None).cast("bigint").alias("num"), c.cast("string").alias("text")
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every table: rows, nulls, null share and exact distinct non-null values.
 
-    Each table is unpivoted to (column, value-as-text) pairs inside its tasks and
-    reduced by (column, value) with partial aggregation, so one aggregation
-    handles all columns instead of one distinct count per column.
+    Every table is unpivoted to (table, column, value-as-text) cells inside its
+    tasks; the cells of all tables are reduced together, first by value (partial
+    aggregation collapses repeated values before the shuffle) and then by column,
+    so the whole profile costs two shuffles however many tables and columns there
+    are. The declared schemas supply the row list, so an empty table still gets
+    its rows (with zero counts).
     """
     t = Tables(spark, data_dir)
-    frames = []
+    cells = []
     for table in TABLE_NAMES:
         df = getattr(t, table)
-        pairs = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                                   F.col(c).cast("string").alias("value"))
-                          for i, c in enumerate(df.columns, start=1)])
-        vals = (df.select(F.inline(pairs))
-                  .groupBy("position", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-        frames.append(vals.groupBy("position", "column_name").agg(
-            F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-            .alias("nulls"), F.count("value").alias("distinct_values"))
-            .withColumn("table_name", F.lit(table)))
-    out = _union(frames).withColumn("null_share", ratio("nulls", "rows"))
+        pairs = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(i).alias("position"),
+                                   *_profile_value(F.col(f.name), f.dataType.typeName()))
+                          for i, f in enumerate(df.schema.fields, start=1)])
+        cells.append(df.select(F.inline(pairs)))
+    keys = ["table_name", "position"]
+    vals = _union(cells).groupBy(*keys, "num", "text").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("num").isNull() & F.col("text").isNull()
+    per = vals.groupBy(*keys).agg(
+        F.sum("n").alias("rows"), F.sum(F.when(is_null, F.col("n"))).alias("nulls"),
+        F.count(F.when(~is_null, 1)).alias("distinct_values"))
+    columns = spark.createDataFrame(
+        [(table, c, i) for table in TABLE_NAMES for i, (c, _) in enumerate(columns_of(table), start=1)],
+        "table_name string, column_name string, position int")
+    out = (columns.join(per, keys, "left")
+           .select("table_name", "column_name", "position",
+                   *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")])
+           .withColumn("null_share", ratio("nulls", "rows")))
     return conform(out, "table_name string, column_name string, position int, rows bigint, nulls bigint, "
                         "null_share double, distinct_values bigint")
 

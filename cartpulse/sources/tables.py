@@ -161,6 +161,42 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Least stored bytes per task worth spreading a small scan over (see spread_scan).
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` on whatever file system holds it (one listing call)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Spread a scan that has fewer splits than it deserves over more tasks.
+
+    A parquet file is split at row-group boundaries, so a table written as one
+    large row group is read by a single task however many cores there are, and
+    all per-row work up to the first shuffle (parsing, unpivoting, partial
+    aggregation) runs in that task. When the table holds at least
+    ``SPREAD_MIN_BYTES`` per core that would otherwise idle, its rows are dealt
+    round-robin to ``min(cores, bytes / SPREAD_MIN_BYTES)`` tasks once, after
+    the scan (filters and column pruning still reach the scan). A table larger
+    than ``cores x maxPartitionBytes`` already has a split per core and is
+    returned untouched without planning its scan.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    size = stored_bytes(spark, path)
+    target = min(cores, size // SPREAD_MIN_BYTES)
+    if target <= 1:
+        return df
+    max_split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
+    if size >= cores * max_split or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` under its declared schema.
 
@@ -168,7 +204,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet scan prune to the columns a job actually selects.
     """
     use_utc(spark)
-    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spread_scan(spark, spark.read.schema(schema_of(name)).parquet(path), path)
 
 
 class Tables:
