@@ -91,30 +91,27 @@ def csv_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         path = f"{out_dir}/{table}"
         src = read_table(spark, data_dir, table)
         write_csv(src, table, path)
-        loaded = read_csv(spark, table, path)
-        good = loaded.where(~F.col("_bad")).drop("_bad")
-        frames.append(loaded.agg(F.lit(table).alias("table_name"), F.lit(0).cast("bigint").alias("rows_loaded"),
-                                 F.lit(0).cast("bigint").alias("rows_equal"),
-                                 F.count(F.when(F.col("_bad"), 1)).alias("bad_rows")))
-        frames.append(multiset_overlap(good, src).select(F.lit(table).alias("table_name"), "rows_loaded",
-                                                         "rows_equal", F.lit(0).cast("bigint").alias("bad_rows")))
-    out = reduce(DataFrame.unionByName, frames).groupBy("table_name").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("rows_loaded", "rows_equal", "bad_rows")])
-    return out
+        frames.append(multiset_overlap(read_csv(spark, table, path), src)
+                      .select(F.lit(table).alias("table_name"), "rows_loaded", "rows_equal", "bad_rows"))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def multiset_overlap(loaded: DataFrame, source: DataFrame) -> DataFrame:
-    """One row: rows of ``loaded`` and how many of them match a source row, as multisets.
+    """One row: readable rows of ``loaded``, how many of them match a source row as
+    multisets, and unreadable rows (``loaded._bad``).
 
-    Rows are grouped by all their columns (nulls equal to nulls); each distinct
-    row contributes min(copies loaded, copies in the source).
+    Both sides are grouped together by all their columns (nulls equal to nulls) in
+    one aggregation, so the loaded files are parsed once; each distinct row
+    contributes min(readable copies loaded, copies in the source).
     """
     cols = source.columns
-    tagged = (loaded.select(*cols).withColumn("_l", F.lit(1)).withColumn("_s", F.lit(0))
-              .unionByName(source.withColumn("_l", F.lit(0)).withColumn("_s", F.lit(1))))
-    per = tagged.groupBy(*cols).agg(F.sum("_l").alias("l"), F.sum("_s").alias("s"))
-    return per.agg(F.sum("l").cast("bigint").alias("rows_loaded"),
-                   F.sum(F.least("l", "s")).cast("bigint").alias("rows_equal"))
+    tagged = (loaded.select(*cols, F.when(F.col("_bad"), 0).otherwise(1).alias("_l"),
+                            F.col("_bad").cast("int").alias("_b"), F.lit(0).alias("_s"))
+              .unionByName(source.select(*cols, F.lit(0).alias("_l"), F.lit(0).alias("_b"), F.lit(1).alias("_s"))))
+    per = tagged.groupBy(*cols).agg(F.sum("_l").alias("l"), F.sum("_s").alias("s"), F.sum("_b").alias("b"))
+    return per.agg(F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+                   F.coalesce(F.sum(F.least("l", "s")), F.lit(0)).cast("bigint").alias("rows_equal"),
+                   F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bad_rows"))
 
 
 # Sample sizes: rows with the smallest keys per table.
