@@ -61,13 +61,15 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYMENT_RETRY_RECOVERY_SQL = """
-WITH c AS (SELECT checkout_id, arg_min(payment_status, (attempt_number, payment_attempt_id)) AS first_status,
-                  arg_min(failure_code, (attempt_number, payment_attempt_id)) AS first_code,
+WITH c AS (SELECT checkout_id,
+                  arg_min({'status': payment_status, 'code': failure_code},
+                          (attempt_number, payment_attempt_id)) AS first,
                   bool_or(payment_status = 'success') AS any_success, count(*) AS attempts
-           FROM payments GROUP BY 1)
+           FROM payments GROUP BY 1),
+c2 AS (SELECT *, first.status AS first_status, first.code AS first_code FROM c)
 SELECT first_code AS failure_code, count(*) AS checkouts, count(*) FILTER (WHERE any_success) AS recovered,
        (count(*) FILTER (WHERE any_success))::DOUBLE / count(*) AS recovery_rate, avg(attempts) AS avg_attempts
-FROM c WHERE first_status = 'failed' GROUP BY 1
+FROM c2 WHERE first_status = 'failed' GROUP BY 1
 """
 
 
