@@ -144,6 +144,7 @@ def mix_within_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(100.0) * (F.avg(F.when(F.col("period") == "post_change", F.col("converted").cast("double")))
                          - F.avg(F.when(F.col("period") == "pre_change", F.col("converted").cast("double"))))
          ).alias("total_change_pp"))
+    # Both sides are single rows (global aggregates): the join only attaches scalars.
     out = (effects.join(totals, how="inner", on=F.lit(True))
            .withColumn("mix_effect_pp", F.coalesce("mix_effect_pp", F.lit(0.0)))
            .withColumn("within_effect_pp", F.coalesce("within_effect_pp", F.lit(0.0)))
@@ -232,6 +233,7 @@ def channel_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         for p in ("pre", "post") for c in ("users", "share", "conversion")])
     totals = users.agg(count_when(F.col("period") == "pre").alias("n_pre"),
                        count_when(F.col("period") == "post").alias("n_post"))
+    # ``totals`` is one row (a global aggregate) attached to each channel row.
     out = (wide.join(totals, how="inner", on=F.lit(True))
            .withColumn("pre_users", F.coalesce("pre_users", F.lit(0)))
            .withColumn("post_users", F.coalesce("post_users", F.lit(0)))
