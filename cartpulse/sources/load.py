@@ -9,6 +9,7 @@ costs no extra pass over the data; rows read come from the parquet footers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,15 +74,24 @@ def validate(df: DataFrame, table: str) -> DataFrame:
 def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> dict[str, int]:
     """Validate one table and write ``typed/<table>`` and ``quarantine/<table>`` (overwrite)."""
     src = read_table(spark, data_dir, table)
-    deduped = src.dropDuplicates() if table == "app_events" else src
-    checked = validate(deduped, table)
-    typed_obs, quar_obs = Observation(f"typed_{table}"), Observation(f"quarantine_{table}")
-    typed = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
-    typed.observe(typed_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-        f"{out_dir}/typed/{table}")
-    quarantined = checked.where(F.size("broken_rules") > 0)
-    quarantined.observe(quar_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine/{table}")
+    dedup = table == "app_events"
+    checked = validate(src.dropDuplicates() if dedup else src, table)
+    # Both outputs come from the same rows: when they cost a de-duplicating shuffle,
+    # keep them (memory, spilling to disk) for the second write instead of shuffling
+    # again; lost blocks are recomputed from lineage. Plain tables are just re-scanned.
+    if dedup:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed_obs, quar_obs = Observation(f"typed_{table}"), Observation(f"quarantine_{table}")
+        typed = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
+        typed.observe(typed_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            f"{out_dir}/typed/{table}")
+        quarantined = checked.where(F.size("broken_rules") > 0)
+        quarantined.observe(quar_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine/{table}")
+    finally:
+        if dedup:
+            checked.unpersist()
     rows_read = src.count()
     written, quarantined_n = typed_obs.get["n"], quar_obs.get["n"]
     return {"rows_read": rows_read, "rows_written": written, "rows_quarantined": quarantined_n,
