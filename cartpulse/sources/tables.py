@@ -6,6 +6,7 @@ changes shape instead of silently reading a column as text.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -165,10 +166,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` under its declared schema.
 
     Reading with an explicit schema skips footer-based inference and lets the
-    parquet scan prune to the columns a job actually selects.
+    parquet scan prune to the columns a job actually selects. A folder that
+    holds a table only as ``<name>.csv`` (header CSV, empty field = null, as the
+    snapshots write it) is read from there instead, converted under the same
+    schema; a value that does not convert becomes null.
     """
     use_utc(spark)
-    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    try:
+        return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    from cartpulse.sources.snapshots import read_csv
+
+    return read_csv(spark, name, f"{data_dir.rstrip('/')}/{name}.csv").drop("_bad")
 
 
 class Tables:

@@ -79,3 +79,19 @@ def test_sample_extract_takes_lowest_keys(spark, odd_dir, scratch_dir):
 def test_manifest_matches_sql(spark, odd_dir, scratch_dir):
     df = snapshots.row_count_manifest(spark, odd_dir, os.path.join(scratch_dir, "manifest"))
     assert_matches_sql(df, odd_dir, snapshots.ROW_COUNT_MANIFEST_SQL)
+
+
+def test_tables_kept_only_as_csv_read_the_same(spark, odd_dir, scratch_dir):
+    from cartpulse.plans import acquisition
+    from cartpulse.sources.tables import TABLE_NAMES, read_table
+
+    csv_dir = os.path.join(scratch_dir, "csv_only")
+    for t in TABLE_NAMES:
+        snapshots.write_csv(read_table(spark, odd_dir, t), t, os.path.join(csv_dir, f"{t}.csv"))
+    for t in ("stores", "app_events", "shop_orders"):
+        a, b = read_table(spark, odd_dir, t), read_table(spark, csv_dir, t)
+        assert a.schema == b.schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    got = acquisition.conversion_by_segment(spark, csv_dir)
+    want = acquisition.conversion_by_segment(spark, odd_dir)
+    assert sorted(got.collect()) == sorted(want.collect())
