@@ -188,6 +188,49 @@ def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                         "cogs decimal(38,2), substitution_rate double")
 
 
+def stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly shelf availability per store and product category.
+
+    Over the lines of every order (whatever its final status; availability is
+    known at checkout): lines, lines whose item was unavailable at checkout and
+    their share, substituted lines and their share, and the share of unavailable
+    lines that were covered by a substitution. Lines of unknown products fall
+    under 'unknown'; lines without an order header are not counted.
+    """
+    t = Tables(spark, data_dir)
+    orders = t.shop_orders.select("order_id", "store_id", week_start("order_placed_at").alias("week"))
+    lines = t.order_lines.select("order_id", "product_id", "was_substituted", "was_available_at_checkout")
+    products = t.products.select("product_id", "category")
+    df = (lines.join(orders, "order_id")
+          .join(products, "product_id", "left")
+          .withColumn("category", F.coalesce(F.col("category"), F.lit("unknown"))))
+    missing = ~F.col("was_available_at_checkout")
+    out = (df.groupBy("week", "store_id", "category")
+             .agg(F.count(F.lit(1)).alias("lines"), count_when(missing).alias("unavailable_lines"),
+                  count_when(F.col("was_substituted")).alias("substituted_lines"),
+                  count_when(missing & F.col("was_substituted")).alias("covered_lines"))
+             .withColumn("unavailable_share", ratio("unavailable_lines", "lines"))
+             .withColumn("substituted_share", ratio("substituted_lines", "lines"))
+             .withColumn("covered_share", ratio("covered_lines", "unavailable_lines")))
+    return conform(out, "week date, store_id bigint, category string, lines bigint, unavailable_lines bigint, "
+                        "unavailable_share double, substituted_lines bigint, substituted_share double, "
+                        "covered_share double")
+
+
+STOCKOUT_RATE_SQL = """
+SELECT date_trunc('week', o.order_placed_at::DATE)::DATE AS week, o.store_id, coalesce(p.category, 'unknown') AS category,
+       count(*) AS lines, count(*) FILTER (WHERE NOT l.was_available_at_checkout) AS unavailable_lines,
+       (count(*) FILTER (WHERE NOT l.was_available_at_checkout))::DOUBLE / count(*) AS unavailable_share,
+       count(*) FILTER (WHERE l.was_substituted) AS substituted_lines,
+       (count(*) FILTER (WHERE l.was_substituted))::DOUBLE / count(*) AS substituted_share,
+       CASE WHEN count(*) FILTER (WHERE NOT l.was_available_at_checkout) > 0
+            THEN (count(*) FILTER (WHERE NOT l.was_available_at_checkout AND l.was_substituted))::DOUBLE
+                 / count(*) FILTER (WHERE NOT l.was_available_at_checkout) END AS covered_share
+FROM order_lines l JOIN shop_orders o USING (order_id) LEFT JOIN products p USING (product_id)
+GROUP BY 1, 2, 3
+"""
+
+
 CATEGORY_SALES_SQL = """
 SELECT date_trunc('month', o.order_placed_at::DATE)::DATE AS month, coalesce(p.category, 'unknown') AS category,
        count(DISTINCT l.order_id) AS orders, sum(l.quantity)::BIGINT AS units, sum(l.item_total) AS revenue,
