@@ -348,3 +348,34 @@ SELECT store_id, date_trunc('week', order_placed_at::DATE)::DATE AS week, count(
        avg(CASE WHEN minutes <= estimated_delivery_minutes THEN 1.0 ELSE 0.0 END) AS on_time_rate
 FROM d GROUP BY 1, 2
 """
+
+
+def delivery_eta_accuracy(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """How far delivery lands from the estimate shown at checkout, per store and hour
+    of placement (UTC), for slot planning and promise tuning.
+
+    Error = actual minutes (placed to delivered) minus the estimated minutes of the
+    order's checkout; positive means late. Per (store, hour): delivered orders,
+    mean error, share later than promised, share more than ten minutes late, and
+    the median and 90th percentile of the error. Percentiles come from a
+    fixed-size sketch (rank error at most 1 / ``accuracy``), so a store with a
+    third of all orders still aggregates in bounded memory per task.
+    """
+    t = Tables(spark, data_dir)
+    o = t.shop_orders.where(delivered() & F.col("delivered_at").isNotNull()).select(
+        "checkout_id", "store_id", "order_placed_at", "delivered_at")
+    c = t.checkouts.select("checkout_id", "estimated_delivery_minutes")
+    err = seconds_between("delivered_at", "order_placed_at") / F.lit(60.0) - F.col("estimated_delivery_minutes")
+    df = o.join(c, "checkout_id").select("store_id", F.hour("order_placed_at").alias("hour_of_day"),
+                                          err.alias("error_minutes"))
+    q = F.percentile_approx("error_minutes", [0.5, 0.9], accuracy)
+    out = (df.groupBy("store_id", "hour_of_day")
+             .agg(F.count(F.lit(1)).alias("delivered_orders"), F.avg("error_minutes").alias("avg_error_minutes"),
+                  share_when(F.col("error_minutes") > 0).alias("late_share"),
+                  share_when(F.col("error_minutes") > 10).alias("very_late_share"), q.alias("_q"))
+             .withColumn("p50_error_minutes", F.col("_q")[0])
+             .withColumn("p90_error_minutes", F.col("_q")[1]))
+    return conform(out, "store_id bigint, hour_of_day int, delivered_orders bigint, avg_error_minutes double, "
+                        "late_share double, very_late_share double, p50_error_minutes double, "
+                        "p90_error_minutes double")
+
