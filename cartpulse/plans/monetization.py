@@ -379,3 +379,67 @@ def delivery_eta_accuracy(spark: SparkSession, data_dir: str, accuracy: int = 10
                         "late_share double, very_late_share double, p50_error_minutes double, "
                         "p90_error_minutes double")
 
+
+
+# Refund drivers in precedence order; an order counts under the first that applies.
+REFUND_DRIVERS = ("unavailable_items", "substitutions", "late_delivery", "other")
+
+
+def refund_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds of delivered orders per month of placement, split by what went wrong.
+
+    Each delivered order falls under one driver, the first that applies: a line
+    unavailable at checkout ('unavailable_items'), a substituted line
+    ('substitutions'), delivery later than the estimate shown at checkout
+    ('late_delivery'), else 'other'. Per (month, driver): delivered orders,
+    orders with a refund, refund rate, refunded value and the driver's share of
+    the month's refunded value. Orders without lines or without a checkout row
+    carry no line or lateness flag.
+    """
+    t = Tables(spark, data_dir)
+    flags = t.order_lines.groupBy("order_id").agg(
+        F.max((~F.col("was_available_at_checkout")).cast("int")).alias("unavailable"),
+        F.max(F.col("was_substituted").cast("int")).alias("substituted"))
+    o = t.shop_orders.where(delivered()).select(
+        "order_id", "checkout_id", "order_placed_at", "delivered_at", "refund_amount")
+    c = t.checkouts.select("checkout_id", "estimated_delivery_minutes")
+    minutes = seconds_between("delivered_at", "order_placed_at") / F.lit(60.0)
+    late = F.coalesce(minutes > F.col("estimated_delivery_minutes"), F.lit(False))
+    driver = (F.when(F.col("unavailable") == 1, F.lit(REFUND_DRIVERS[0]))
+               .when(F.col("substituted") == 1, F.lit(REFUND_DRIVERS[1]))
+               .when(late, F.lit(REFUND_DRIVERS[2]))
+               .otherwise(F.lit(REFUND_DRIVERS[3])))
+    refunded = F.col("refund_amount") > 0
+    g = (o.join(flags, "order_id", "left").join(c, "checkout_id", "left")
+          .groupBy(month_start("order_placed_at").alias("month"), driver.alias("driver"))
+          .agg(F.count(F.lit(1)).alias("delivered_orders"), count_when(refunded).alias("refunded_orders"),
+               F.sum("refund_amount").alias("refunded_value")))
+    # At most four rows per month meet here, so the window is tiny.
+    month_total = F.sum("refunded_value").over(Window.partitionBy("month"))
+    out = (g.withColumn("refund_rate", ratio("refunded_orders", "delivered_orders"))
+            .withColumn("refunded_value_share", ratio(F.col("refunded_value").cast("double"),
+                                                      month_total.cast("double"))))
+    return conform(out, "month date, driver string, delivered_orders bigint, refunded_orders bigint, "
+                        "refund_rate double, refunded_value decimal(22,2), refunded_value_share double")
+
+
+REFUND_DRIVERS_SQL = """
+WITH f AS (SELECT order_id, bool_or(NOT was_available_at_checkout) AS unavailable, bool_or(was_substituted) AS substituted
+           FROM order_lines GROUP BY 1),
+d AS (SELECT date_trunc('month', o.order_placed_at::DATE)::DATE AS month,
+             CASE WHEN f.unavailable THEN 'unavailable_items' WHEN f.substituted THEN 'substitutions'
+                  WHEN coalesce((epoch_us(o.delivered_at) - epoch_us(o.order_placed_at)) / 60000000.0
+                                > c.estimated_delivery_minutes, false) THEN 'late_delivery'
+                  ELSE 'other' END AS driver, o.refund_amount
+      FROM shop_orders o LEFT JOIN f USING (order_id) LEFT JOIN checkouts c USING (checkout_id)
+      WHERE o.final_status = 'delivered'),
+g AS (SELECT month, driver, count(*) AS delivered_orders, count(*) FILTER (WHERE refund_amount > 0) AS refunded_orders,
+             sum(refund_amount)::DECIMAL(22,2) AS refunded_value FROM d GROUP BY 1, 2)
+SELECT month, driver, delivered_orders, refunded_orders,
+       CASE WHEN delivered_orders > 0 THEN refunded_orders::DOUBLE / delivered_orders END AS refund_rate,
+       refunded_value,
+       CASE WHEN sum(refunded_value) OVER (PARTITION BY month) <> 0
+            THEN refunded_value::DOUBLE / sum(refunded_value) OVER (PARTITION BY month)::DOUBLE END
+         AS refunded_value_share
+FROM g
+"""
