@@ -127,12 +127,19 @@ def _relation_name(child: str, cols: tuple[str, ...], parent: str) -> str:
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, cols: list[str], relation: str) -> DataFrame:
-    """One row: child rows with a complete key, and those whose key has no parent row."""
-    complete = child.select(*cols).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+    """One row: child rows with a complete key, and those whose key has no parent row.
+
+    Child rows are counted per key before the join: the partial aggregate runs map
+    side, so a hot key (one product in a third of all events) reaches the join as
+    one row per task, and the join reuses the aggregate's hash partitioning.
+    """
+    complete = (child.select(*cols).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
     keys = parent.select(*cols).distinct().withColumn("_hit", F.lit(True))
     joined = complete.join(keys, cols, "left")
-    return joined.agg(F.lit(relation).alias("relation"), F.count(F.lit(1)).alias("checked_rows"),
-                      count_when(F.col("_hit").isNull()).alias("orphans"))
+    return joined.agg(F.lit(relation).alias("relation"),
+                      F.coalesce(F.sum("_n"), F.lit(0)).alias("checked_rows"),
+                      F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
