@@ -469,6 +469,11 @@ def _count(name: str, df: DataFrame, cond: Column | None = None) -> DataFrame:
     return df.agg(F.lit(name).alias("check_name"), agg.alias("violations"))
 
 
+def _orphan_check(name: str, child: DataFrame, parent: DataFrame, cols: list[str]) -> DataFrame:
+    return orphan_counts(child, parent, cols, name).select(F.col("relation").alias("check_name"),
+                                                           F.col("orphans").alias("violations"))
+
+
 def contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fixed contract check with its violation count; ``passed`` when 0."""
     t = Tables(spark, data_dir)
@@ -489,14 +494,11 @@ def contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("order_value_mismatch", orders, _off(F.col("order_value"), header_expected())),
         _count("line_total_mismatch", lines, _off(F.col("item_total"), line_expected())),
         _count("order_without_lines", orders.join(order_ids, "order_id", "left_anti")),
-        _count("line_unknown_product", lines.where(F.col("product_id").isNotNull())
-               .join(t.products.select("product_id"), "product_id", "left_anti")),
+        _orphan_check("line_unknown_product", lines, t.products, ["product_id"]),
         _count("order_lines_sum_mismatch", orders.join(line_sums, "order_id"), _off(F.col("subtotal"), F.col("_tot"))),
         _count("price_above_mrp", t.products, F.col("base_selling_price") > F.col("mrp")),
         _count("negative_acquisition_cost", t.app_users, F.col("acquisition_cost") < 0),
-        _count("event_unknown_session", ev.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
-               .join(t.app_sessions.select("session_id", "user_id").distinct(), ["session_id", "user_id"],
-                     "left_anti")),
+        _orphan_check("event_unknown_session", ev, t.app_sessions, ["session_id", "user_id"]),
         _count("status_regression", prev, status_rank("order_status") < status_rank("previous_order_status")),
     ]
     out = _union(frames).withColumn("passed", F.col("violations") == 0)
