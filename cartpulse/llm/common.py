@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from cartpulse.session import shared_root
 
-#: Runs of letters and digits; everything else separates words.
-WORD = r"[\p{L}\p{N}]+"
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables in ``data_dir``."""
@@ -29,11 +26,6 @@ def ascii_lower(text: Column) -> Column:
              .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def lower_words(text: Column) -> Column:
-    """The lower-cased words of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-
-
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of the ids whose labels no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -51,6 +43,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def renamed_apart(df: DataFrame, keep: dict[str, str]) -> DataFrame:
-    """Only the columns that an operator reads, under its own names, so that extra columns never clash."""
-    return df.select(*[F.col(f"`{old}`").alias(new) for new, old in keep.items()])
+def row_digest(id_col: str, text_col: str) -> Column:
+    """128 bits that stand for a document's id and text; rows that are equal in both share them."""
+    row_id = F.coalesce(F.col(id_col).cast("string"), F.lit("\u0000"))
+    return F.unhex(F.md5(F.concat(row_id, F.lit("\u0001"), text_or_empty(text_col)).cast("binary")))
