@@ -27,8 +27,8 @@ from cartpulse.llm.groups import runs
 from cartpulse.llm.hashing import chunks, mixed, powers, text_bytes
 from cartpulse.llm.suffix_groups import repeated_windows
 
-#: Bytes whose hash can mark a window, and windows that a piece has at most.
-MARK, LONGEST_PIECE = 16, 1024
+#: Bytes whose hash can mark a window (texts that share less never meet), and windows that a piece has at most.
+MARK, LONGEST_PIECE = 48, 1024
 #: Bytes that a task sorts at a time, if its keys are small.
 SORTED_AT_ONCE = 1 << 21
 #: Keys with more different pieces are compared window by window.
