@@ -158,7 +158,16 @@ def two_sided_p(z: str | Column) -> Column:
     return F.lit(2.0) * normal_upper_tail(F.abs(col(z)))
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_object_ok(text: str | Column) -> Column:
-    """True iff the text parses as a JSON object (false for truncated payloads)."""
-    parsed = F.from_json(col(text), "MAP<STRING, STRING>", {"mode": "PERMISSIVE"})
-    return F.coalesce(parsed.isNotNull() & col(text).isNotNull(), F.lit(False))
+    """True iff the whole text is one JSON object; a name may occur twice in it.
+
+    The parser stops after the first value, so the text is parsed as the only element of an array and as
+    a value that another one follows. Text behind the object breaks one of the two.
+    """
+    alone = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT_JSON)
+    followed = F.from_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"end":1}')), "v MAP<STRING, STRING>, end INT",
+                           STRICT_JSON)
+    return F.coalesce((F.size(alone) == 1) & followed["v"].isNotNull() & (followed["end"] == 1), F.lit(False))

@@ -1,52 +1,38 @@
-"""Per-key ordinals and previous rows that stay balanced when one key is huge.
-
-``Window.partitionBy(key)`` sends every row of a key to one task; a user with
-a third of all orders would then be sorted by a single task. Here rows are
-range-partitioned on ``(key, order...)`` instead, so a hot key spans several
-partitions. Each partition numbers its rows per key locally, and a small table
-of per-(partition, key) counts, whose size is bounded by keys x partitions and
-not by rows, supplies the offset of earlier partitions.
-
-The previous row of a key is then an equi-join on ``(key, ordinal - 1)``:
-``(key, ordinal)`` is unique, so that join neither multiplies rows nor
-concentrates a hot key in one task.
+"""Ordinals and previous rows of a key.
+
+``ordinal_within`` and ``with_previous`` sort each key's rows in one task, for keys that have a handful of
+rows by nature, such as the payments of a checkout. ``ordinal_by_day`` is for keys that may have very many: it
+numbers the rows of each key and day and adds the rows of earlier days, so a hot key is spread over its days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def ordinal_within(df: DataFrame, key: str, order: Sequence[str | Column], name: str = "ordinal",
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... per ``key`` in ``order`` (which must break all ties)."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(_partitions(df, partitions), F.col(key), *order_cols)
-                .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_pid", key).orderBy(*order_cols)))
-    counts = ranged.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_pid", key])
-                 .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
-                 .drop("_pid", "_local", "_off"))
+def ordinal_within(df: DataFrame, key: str, order: Sequence[str], name: str = "ordinal") -> DataFrame:
+    """Add ``name`` = 1, 2, ... per ``key`` in ``order`` (which must break all ties); null keys are one key."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
 
 
-def with_previous(df: DataFrame, key: str, order: Sequence[str | Column], columns: Sequence[str],
-                  prefix: str = "previous_", partitions: int | None = None) -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
+                  prefix: str = "previous_") -> DataFrame:
     """Add ``prefix + column`` from the row just before each row of the same ``key``."""
-    numbered = ordinal_within(df, key, order, "_ord", partitions)
-    prev = numbered.select(F.col(key), (F.col("_ord") + 1).alias("_ord"),
-                           *[F.col(c).alias(prefix + c) for c in columns])
-    return numbered.join(prev, [key, "_ord"], "left").drop("_ord")
+    before = Window.partitionBy(key).orderBy(*order)
+    return df.withColumns({prefix + c: F.lag(c).over(before) for c in columns})
+
+
+def ordinal_by_day(df: DataFrame, key: str, time: str, tie_breaker: str, name: str = "ordinal") -> DataFrame:
+    """Add ``name`` = 1, 2, ... per ``key`` by ``time`` and ``tie_breaker``; rows without a time come first."""
+    rows = df.withColumn("_day", F.to_date(time))
+    inside = rows.withColumn("_inside", F.row_number().over(Window.partitionBy(key, "_day").orderBy(time, tie_breaker)))
+    earlier = Window.partitionBy("_key").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy(F.col(key).alias("_key"), F.col("_day").alias("_on")).agg(F.count(F.lit(1)).alias("_n"))
+                .select("_key", "_on", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (inside.join(days, F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_on")))
+                  .withColumn(name, (F.col("_before") + F.col("_inside")).cast("int"))
+                  .drop("_day", "_inside", "_key", "_on", "_before"))
