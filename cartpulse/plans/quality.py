@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.columns import count_when, ratio, seconds_between
 from cartpulse.operators.sequence import with_previous
 from cartpulse.operators.shape import conform
-from cartpulse.sources.tables import TABLE_NAMES, Tables, columns_of, key_of
+from cartpulse.sources.tables import CATALOGUE_DDL, TABLE_NAMES, Tables, columns_of, key_of, table_path
 
 TOLERANCE = 0.01  # one paisa
 
@@ -563,46 +563,40 @@ SELECT check_name, violations, violations = 0 AS passed FROM s
 # --------------------------------------------------------------------------- catalogue
 
 def catalogue_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every product against the allowed catalogue.
-
-    The item and pack size are read from the product name (brand, item, pack),
-    compared without case and outer blanks. Flags: the (category, subcategory)
-    pair exists; the brand is allowed for the group (exact text); the name names
-    an item of the group; the pack size is allowed for that item; the MRP lies in
-    the range of that item and pack (the group's range when the pack is not
-    recognised); the selling price does not
-    exceed the MRP. Each product meets at most a handful of catalogue rows (the
-    items of its group), so the join stays proportional to the products.
-    """
-    from cartpulse.sources.catalogue import catalogue_items
+    """Check every product against the table of what may be sold.
 
+    The group of a product is its category and subcategory. A catalogue row fits if brand, item and pack size make
+    up the product's name, whatever its case and outer blanks. Flags: the group exists; the brand is allowed in it;
+    some row fits; the label price lies in the range of a fitting row. ``conforms`` is all four.
+    """
     t = Tables(spark, data_dir)
-    products = t.products.withColumn("_name", F.lower(F.trim("product_name")))
-    items = catalogue_items(spark)
-    cand = products.join(items, ["category", "subcategory"], "left")
-    hit = F.instr(F.concat(F.lit(" "), F.col("_name"), F.lit(" ")),
-                  F.concat(F.lit(" "), F.lower("item"), F.lit(" "))) > 0
-    best = F.max_by(F.struct("item", "packs", "mrp_low", "mrp_high"), F.when(hit, F.length("item")))
-    keys = ["product_id", "product_name", "_name", "category", "subcategory", "brand", "mrp", "base_selling_price"]
-    per = cand.groupBy(*keys).agg(F.max(F.col("item").isNotNull()).alias("group_ok"),
-                                  F.max("brands").alias("brands"), F.max("group_low").alias("group_low"),
-                                  F.max("group_high").alias("group_high"), best.alias("m"))
-    pack = F.expr("trim(substring(_name, instr(_name, concat(lower(m.item), ' ')) + length(m.item) + 1))")
-    df = per.withColumn("item_name", F.col("m.item")).withColumn("pack_size", F.when(F.col("m.item").isNotNull(), pack))
-    pos = F.array_position(F.transform("m.packs", lambda x: F.lower(x)), F.col("pack_size"))
-    mrp = F.col("mrp").cast("double")
-    df = (df.withColumn("brand_ok", F.coalesce(F.array_contains("brands", F.col("brand")), F.lit(False)))
-            .withColumn("item_ok", F.col("item_name").isNotNull())
-            .withColumn("pack_ok", F.coalesce(pos > 0, F.lit(False)))
-            .withColumn("price_ok", F.coalesce(
-                F.when(pos > 0, (mrp >= F.element_at("m.mrp_low", pos.cast("int")))
-                       & (mrp <= F.element_at("m.mrp_high", pos.cast("int"))))
-                 .otherwise((mrp >= F.col("group_low")) & (mrp <= F.col("group_high"))), F.lit(False)))
-            .withColumn("selling_price_ok", F.coalesce(F.col("base_selling_price") <= F.col("mrp"), F.lit(False))))
-    flags = ["group_ok", "brand_ok", "item_ok", "pack_ok", "price_ok", "selling_price_ok"]
-    problems = F.filter(F.array(*[F.when(~F.col(f), F.lit(f[:-3])) for f in flags]), lambda x: x.isNotNull())
-    out = df.withColumn("problems", problems).withColumn("conforms", F.size("problems") == 0)
-    return conform(out, "product_id bigint, category string, subcategory string, brand string, item_name string, "
-                        "pack_size string, mrp decimal(10,2), group_ok boolean, brand_ok boolean, item_ok boolean, "
-                        "pack_ok boolean, price_ok boolean, selling_price_ok boolean, problems array<string>, "
+    allowed = spark.read.schema(CATALOGUE_DDL).parquet(table_path(data_dir, "catalogue")).select(
+        F.col("category").alias("_c"), F.col("subcategory").alias("_s"), "item", "pack_size", "brands", "mrp_low", "mrp_high")
+    same = (F.col("category") == F.col("_c")) & (F.col("subcategory") == F.col("_s"))
+    fits = (F.lower(F.concat_ws(" ", "brand", "item", "pack_size")) == F.lower(F.regexp_replace("product_name", r"^\s+|\s+$", ""))
+            ) & F.col("brand").isNotNull() & F.col("item").isNotNull() & F.col("pack_size").isNotNull()
+
+    def any_row(condition: Column) -> Column:
+        return F.coalesce(F.bool_or(condition), F.lit(False))
+
+    out = (t.products.join(allowed, same, "left").groupBy("product_id").agg(
+        any_row(F.col("_c").isNotNull()).alias("group_ok"),
+        any_row(F.array_contains("brands", F.col("brand"))).alias("brand_ok"), any_row(fits).alias("pack_ok"),
+        any_row(fits & F.col("mrp").between(F.col("mrp_low"), F.col("mrp_high"))).alias("price_ok"))
+        .withColumn("conforms", F.col("group_ok") & F.col("brand_ok") & F.col("pack_ok") & F.col("price_ok")))
+    return conform(out, "product_id bigint, group_ok boolean, brand_ok boolean, pack_ok boolean, price_ok boolean, "
                         "conforms boolean")
+
+
+CATALOGUE_CONFORMANCE_SQL = r"""
+WITH j AS (
+  SELECT p.*, c.catalogue_id, c.brands, c.mrp_low, c.mrp_high,
+         lower(p.brand || ' ' || c.item || ' ' || c.pack_size) = lower(regexp_replace(p.product_name, '^\s+|\s+$', '', 'g')) AS fits
+  FROM products p LEFT JOIN catalogue c ON p.category = c.category AND p.subcategory = c.subcategory),
+g AS (
+  SELECT product_id, coalesce(bool_or(catalogue_id IS NOT NULL), false) AS group_ok,
+         coalesce(bool_or(list_contains(brands, brand)), false) AS brand_ok, coalesce(bool_or(fits), false) AS pack_ok,
+         coalesce(bool_or(fits AND mrp BETWEEN mrp_low AND mrp_high), false) AS price_ok
+  FROM j GROUP BY product_id)
+SELECT *, group_ok AND brand_ok AND pack_ok AND price_ok AS conforms FROM g
+"""

@@ -22,6 +22,8 @@ from cartpulse.sources.tables import MAIN_TIMESTAMP, REQUIRED_COLUMNS, TABLE_NAM
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
                "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What the reader reports for a quoted empty field, so that empty text isn't taken for null.
+EMPTY_TEXT = "\u0001empty\u0001"
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -63,7 +65,7 @@ def _parse(text: Column, dtype) -> Column:
     if isinstance(dtype, (DecimalType, DateType)):
         return text.try_cast(dtype)
     if isinstance(dtype, StringType):
-        return text
+        return F.when(text == EMPTY_TEXT, F.lit("")).otherwise(text)
     return text.try_cast(dtype)
 
 
@@ -71,7 +73,7 @@ def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a CSV snapshot under the declared schema; adds ``_bad`` for rows that do not parse."""
     schema = schema_of(table)
     text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields) + ", `_corrupt` STRING"
-    raw = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    raw = (spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_TEXT).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", "_corrupt").schema(text_schema).csv(path))
     typed = [_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
     failed = [F.col(f.name).isNotNull() & _parse(F.col(f.name), f.dataType).isNull() for f in schema.fields]
@@ -159,8 +161,8 @@ def manifest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_manifest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Count rows and distinct keys of every table and write the manifest as JSON.
 
-    The manifest goes next to the tables when the data folder is writable; pass
-    ``out_path`` (or rely on the shared job folder) when it is not.
+    Pass a path next to the tables as ``out_path`` where the data folder may be written; by default the manifest
+    goes to the shared job folder.
     """
     out_path = out_path or job_dir(spark, "manifest", data_dir)
     manifest = manifest_rows(spark, data_dir)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Column lists of the twelve raw tables, in storage order, as Spark DDL.
@@ -80,6 +81,10 @@ SCHEMAS_DDL: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS_DDL)
 
+# What may be sold, one row per pack size of an item; kept beside the raw tables.
+CATALOGUE_DDL = ("catalogue_id BIGINT, category STRING, subcategory STRING, item STRING, pack_size STRING, "
+                 "brands ARRAY<STRING>, mrp_low DECIMAL(10,2), mrp_high DECIMAL(10,2)")
+
 # Columns each table must always fill (its data contract).
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "stores": ("store_id", "store_name", "city", "zone", "opened_at", "is_active"),
@@ -169,7 +174,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet scan prune to the columns a job actually selects. A folder that
     holds a table only as ``<name>.csv`` (header CSV, empty field = null, as the
     snapshots write it) is read from there instead, converted under the same
-    schema; a value that does not convert becomes null.
+    schema; a row with a value that does not convert fails the job that reads it.
     """
     use_utc(spark)
     try:
@@ -179,7 +184,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             raise
     from cartpulse.sources.snapshots import read_csv
 
-    return read_csv(spark, name, f"{data_dir.rstrip('/')}/{name}.csv").drop("_bad")
+    path = f"{data_dir.rstrip('/')}/{name}.csv"
+    rows = read_csv(spark, name, path)
+    failed = F.raise_error(F.lit(f"{path} has rows that do not fit the schema of {name}"))
+    return rows.filter(F.when(F.col("_bad"), failed.cast("boolean")).otherwise(True)).drop("_bad")
 
 
 class Tables:

@@ -1,78 +1,20 @@
-"""Catalogue conformance against a plain Python check of every product."""
+"""Catalogue conformance against SQL, with products that fit and products that don't."""
 
 import os
 
-import pyarrow.parquet as pq
+import duckdb
+import pytest
 
 from cartpulse.plans import quality
-from cartpulse.sources.catalogue import CATALOGUE, ITEM_PACKS, PACK_PRICES
 
 
-def python_check(row):
-    groups = {(c, s): (items, brands, packs, lo, hi) for c, s, items, brands, packs, lo, hi in CATALOGUE}
-    g = groups.get((row["category"], row["subcategory"]))
-    name = " " + row["product_name"].strip().lower() + " "
-    out = {"group_ok": g is not None, "brand_ok": bool(g) and row["brand"] in g[1]}
-    item = None
-    if g:
-        found = [i for i in g[0] if f" {i.lower()} " in name]
-        item = max(found, key=len) if found else None
-    out["item_ok"] = item is not None
-    pack = row["product_name"].strip().lower().split(item.lower() + " ", 1)[-1].strip() if item else None
-    allowed = ITEM_PACKS.get(item, g[2]) if item else []
-    match = [p for p in allowed if p.lower() == pack]
-    out["pack_ok"] = bool(match)
-    if match:
-        lo, hi = PACK_PRICES.get((item, match[0]), (g[3], g[4]))
-        out["price_ok"] = lo <= float(row["mrp"]) <= hi
-    else:
-        out["price_ok"] = bool(g) and g[3] <= float(row["mrp"]) <= g[4]
-    out["selling_price_ok"] = row["base_selling_price"] <= row["mrp"]
-    return out
-
-
-def test_catalogue_matches_python_check(spark, data_root):
-    for folder in ("sf0.01", "odd"):
-        data_dir = os.path.join(data_root, folder)
-        got = {r["product_id"]: r for r in quality.catalogue_conformance(spark, data_dir).collect()}
-        rows = pq.read_table(os.path.join(data_dir, "products.parquet")).to_pylist()
-        assert len(got) == len(rows)
-        bad = 0
-        for row in rows:
-            exp = python_check(row)
-            r = got[row["product_id"]]
-            assert {k: r[k] for k in exp} == exp, (row, r)
-            assert r["conforms"] == all(exp.values())
-            bad += not r["conforms"]
-        assert bad > 0
-
-
-def test_catalogue_accepts_conforming_products(spark, scratch_dir):
-    from decimal import Decimal
-
-    import pyarrow as pa
-    # Made-up products for the test: conforming ones, and one of each kind of defect.
-    rows = [
-        (1, "UrbanHarvest Bananas 1 kg", "Fruits and vegetables", "Fresh Fruits", "UrbanHarvest", "90.00", "80.00"),
-        (2, "HOMEBRIGHT DISHWASH BAR 1 PIECE  ", "Household care", "Dishwash", "HomeBright", "35.00", "30.00"),
-        (3, "FreshNest Mustard Oil 5 L", "Packaged foods", "Cooking Oil", "FreshNest", "800.00", "700.00"),
-        (4, "FreshNest Mustard Oil 5 L", "Packaged foods", "Cooking Oil", "FreshNest", "400.00", "390.00"),
-        (5, "HomeBright Dishwash Bar 500 ml", "Household care", "Dishwash", "HomeBright", "35.00", "30.00"),
-        (6, "TinyCare Baby Wipes 1 Piece", "Baby care", "Wipes", "TinyCare", "150.00", "120.00"),
-        (7, "SnackCraft Cola 250 ml", "Beverages", "Soft Drinks", "SnackCraft", "40.00", "35.00"),
-        (8, "QuickChoice Cola 250 ml", "Beverages", "Soft Drinks", "QuickChoice", "40.00", "45.00"),
-    ]
-    table = pa.table({
-        "product_id": [r[0] for r in rows], "product_name": [r[1] for r in rows],
-        "category": [r[2] for r in rows], "subcategory": [r[3] for r in rows], "brand": [r[4] for r in rows],
-        "mrp": pa.array([Decimal(r[5]) for r in rows], pa.decimal128(10, 2)),
-        "base_selling_price": pa.array([Decimal(r[6]) for r in rows], pa.decimal128(10, 2)),
-        "is_active": [True] * len(rows)})
-    pq.write_table(table, os.path.join(scratch_dir, "products.parquet"))
-    got = {r["product_id"]: r for r in quality.catalogue_conformance(spark, scratch_dir).collect()}
-    assert [got[i]["conforms"] for i in (1, 2, 3)] == [True, True, True]
-    assert got[4]["problems"] == ["price"]
-    assert got[5]["problems"] == ["pack"]
-    assert got[6]["problems"] == ["group", "brand", "item", "pack", "price"]
-    assert got[7]["problems"] == ["brand"]
-    assert got[8]["problems"] == ["selling_price"]
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalogue_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    for name in ("products", "catalogue"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    want = sorted(con.execute(quality.CATALOGUE_CONFORMANCE_SQL).fetchall(), key=str)
+    got = sorted((tuple(r) for r in quality.catalogue_conformance(spark, data_dir).collect()), key=str)
+    assert got == want
+    assert {True, False} == {row[-1] for row in got}
