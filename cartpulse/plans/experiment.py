@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.columns import between_days, count_when, ratio, share_when, two_sided_p
 from cartpulse.operators.outcomes import order_firsts
 from cartpulse.operators.shape import conform
+from cartpulse.session import job_dir
 from cartpulse.sources.tables import Tables
 
 # Standard normal quantiles used for power and confidence intervals.
@@ -186,11 +187,16 @@ def assign_experiment(users: DataFrame, experiment_id: str, start: str, end: str
         F.col("first_seen_at").alias("assigned_at"), F.lit(reason).alias("eligibility_reason"))
 
 
+ASSIGNMENT_DDL = "user_id bigint, variant string, assigned_at timestamp, eligibility_reason string, experiment_id string"
+
+
 def experiment_assignment(spark: SparkSession, data_dir: str, experiment_id: str = "fee_preview_v1",
                           start: str = "2026-07-01 00:00:00", end: str = "2026-08-01 00:00:00") -> DataFrame:
-    """Assignment of eligible July 2026 new users to the fee-preview experiment, 50/50."""
+    """Assign eligible July 2026 new users to the fee-preview experiment, 50/50, and return the written table."""
     t = Tables(spark, data_dir)
-    out = assign_experiment(t.app_users, experiment_id, start, end)
+    path = job_dir(spark, "assignments", data_dir)
+    write_assignments(assign_experiment(t.app_users, experiment_id, start, end), path)
+    out = spark.read.schema(ASSIGNMENT_DDL).parquet(path).where(F.col("experiment_id") == experiment_id)
     return conform(out, "experiment_id string, user_id bigint, variant string, assigned_at timestamp, "
                         "eligibility_reason string")
 

@@ -36,13 +36,15 @@ def build_session(app_name: str = "cartpulse", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs keep state and outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``; without it the SQL
-    warehouse folder is used, which is shared storage on a cluster as well.
+    The cluster names it in ``spark.checkpoint.dir``. Only a session on one machine may do without, and
+    uses its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

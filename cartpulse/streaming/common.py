@@ -3,6 +3,7 @@ and versioned tables merged one micro-batch at a time."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +19,8 @@ def stream_table(spark: SparkSession, path: str, table: str, max_files_per_trigg
     folder receives new files from the collector.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schema_of(table))
+    # Late files are part of the feed, however old they are beside the newest one.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "3650d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -42,12 +44,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def read_if_there(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame | None:
+    """The files in ``path``, or None if it doesn't exist. Every other error is raised, so that a listing that
+    fails is never taken for an empty state."""
+    try:
+        return spark.read.schema(schema_ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """All batch partitions written by ``write_batch`` (empty when nothing was written yet)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema_ddl}, batch_id bigint")
+    schema = f"{schema_ddl}, batch_id bigint"
+    found = read_if_there(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -70,12 +82,9 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Versions present, from the file listing only (no job runs)."""
-        try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except Exception:
-            return []
+        table = read_if_there(self.spark, self.path, self.schema_ddl)
         found = set()
-        for f in files:
+        for f in table.inputFiles() if table is not None else []:
             for part in f.split("/"):
                 if part.startswith("v=") and part[2:].isdigit():
                     found.add(int(part[2:]))

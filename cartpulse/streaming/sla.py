@@ -1,135 +1,86 @@
 """Delivery SLA alerts: orders that reach no final status within 45 minutes of placement.
 
-A stateful stream keyed by ``order_id`` (``applyInPandasWithState``) keeps, per
-order, the earliest placed time, the earliest final transition and whether an
-alert was raised. When the event-time watermark passes ``placed_at + sla``
-without a final status the order times out and one alert is emitted; the
-alerted flag lives in the checkpointed state, so a restart never repeats it.
-Every change of an order's state is also emitted, and the latest state per
-order gives the breach table once the log has been read.
+Every micro-batch is reduced to the earliest placed and final time of each order it mentions and
+written as a partition of its own. The minimum over all partitions is an order's state, so it
+doesn't matter in which order transitions arrive, and no late one is dropped. An order alerts in the first
+batch by which its deadline has passed, in event time, without a final status before it. Alerts are
+written per batch as well, and a batch that is replayed replaces its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartpulse.operators.shape import conform
 from cartpulse.streaming.common import read_batches, run_dir, run_until_caught_up, stream_table, table_glob, \
     write_batch
 
 SLA_MINUTES = 45
-# How long a finished or alerted order's state is kept for repeated and late transitions.
-RETENTION_US = 24 * 60 * 60 * 1_000_000
-
-STATE_SCHEMA = "placed_us long, final_us long, final_status string, alerted boolean"
-OUTPUT_SCHEMA = ("order_id long, placed_at timestamp, final_at timestamp, final_status string, kind string, "
-                 "seq long")
-_EPOCH = pd.Timestamp(0, tz="UTC")
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return (pd.to_datetime(ts, utc=True) - _EPOCH) // pd.Timedelta(microseconds=1)
-
-
-def _ts(us):
-    return None if us is None else _EPOCH + pd.Timedelta(microseconds=int(us))
-
-
-def _row(order_id, placed_us, final_us, final_status, kind, seq) -> dict:
-    return {"order_id": order_id, "placed_at": _ts(placed_us), "final_at": _ts(final_us),
-            "final_status": final_status, "kind": kind, "seq": seq}
-
-
-def _timeout_after(state: GroupState, at_us: int) -> None:
-    """Event-time timeout at ``at_us`` (never at or before the current watermark)."""
-    state.setTimeoutTimestamp(max(-(-at_us // 1000), state.getCurrentWatermarkMs() + 1))
-
-
-def track_order(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState,
-                sla_us: int = SLA_MINUTES * 60_000_000) -> Iterator[pd.DataFrame]:
-    """Update one order's state with its new transitions, or handle its timeout."""
-    (order_id,) = key
-    placed, final, status, alerted = state.get if state.exists else (None, None, None, False)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if state.hasTimedOut:
-        if final is None and placed is not None and not alerted:
-            state.update((placed, final, status, True))
-            _timeout_after(state, watermark_us + RETENTION_US)
-            yield pd.DataFrame([_row(order_id, placed, None, None, "alert", watermark_us)])
-        else:
-            state.remove()
-        return
-    for pdf in rows:
-        us = _micros(pdf["status_timestamp"])
-        placed_rows = us[pdf["order_status"] == "placed"]
-        if len(placed_rows):
-            p = int(placed_rows.min())
-            placed = p if placed is None else min(placed, p)
-        is_final = pdf["order_status"].isin(["delivered", "cancelled"])
-        for f_us, f_status in zip(us[is_final], pdf["order_status"][is_final]):
-            f_us = int(f_us)
-            if final is None or f_us < final or (f_us == final and f_status == "delivered"):
-                final, status = f_us, f_status
-    out = []
-    if placed is not None and final is None and not alerted and watermark_us > 0 \
-            and placed + sla_us < watermark_us:
-        alerted = True
-        out.append(_row(order_id, placed, None, None, "alert", watermark_us))
-    out.append(_row(order_id, placed, final, status, "state", watermark_us))
-    state.update((placed, final, status, alerted))
-    if placed is not None and final is None and not alerted:
-        _timeout_after(state, placed + sla_us + 1)
-    else:
-        _timeout_after(state, max(final or placed or 0, watermark_us) + RETENTION_US)
-    yield pd.DataFrame(out)
-
-
-def start_sla_alerts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                     watermark: str = "1 hour", available_now: bool = True,
-                     max_files_per_trigger: int | None = None):
-    """Stream the status log through the per-order SLA tracker; write alerts and state changes."""
+TIMES_SCHEMA = "order_id bigint, placed_at timestamp, final struct<at: timestamp, not_delivered: boolean>, newest timestamp"
+ALERTS_SCHEMA = "order_id bigint, placed_at timestamp"
+
+
+def order_times(log: DataFrame) -> DataFrame:
+    """Per order: earliest placed time, earliest final transition (delivered first on ties), newest time seen."""
+    at, status = F.col("status_timestamp"), F.col("order_status")
+    final = F.struct(at.alias("at"), (status != "delivered").alias("not_delivered"))
+    return log.groupBy("order_id").agg(
+        F.min(F.when(status == "placed", at)).alias("placed_at"),
+        F.min(F.when(status.isin("delivered", "cancelled") & at.isNotNull(), final)).alias("final"), F.max(at).alias("newest"))
+
+
+def merged_times(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("order_id").agg(F.min("placed_at").alias("placed_at"), F.min("final").alias("final"))
+
+
+def breached(sla_minutes: int) -> Column:
+    """No final status up to the deadline."""
+    deadline = F.col("placed_at") + F.make_interval(mins=F.lit(sla_minutes))
+    return F.col("placed_at").isNotNull() & (F.col("final").isNull() | (F.col("final.at") > deadline))
+
+
+def start_sla_alerts(spark: SparkSession, source: str, out_path: str, checkpoint: str, sla_minutes: int = SLA_MINUTES,
+                     available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Stream the status log; write order times and alerts of each batch under ``out_path``."""
     log = (stream_table(spark, source, "order_status_log", max_files_per_trigger)
-           .withWatermark("status_timestamp", watermark)
            .select("order_id", "order_status", "status_timestamp"))
-    tracked = log.groupBy("order_id").applyInPandasWithState(
-        track_order, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
-
-    writer = tracked.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        write_batch(order_times(batch), f"{out_path}/times", batch_id)
+        times = read_batches(spark, f"{out_path}/times", TIMES_SCHEMA).where(F.col("batch_id") <= batch_id)
+        now = times.agg(F.max("newest")).first()[0]
+        earlier = read_batches(spark, f"{out_path}/alerts", ALERTS_SCHEMA).where(F.col("batch_id") < batch_id)
+        passed = F.col("placed_at") + F.make_interval(mins=F.lit(sla_minutes)) < F.lit(now)
+        alerts = (merged_times(times).where(breached(sla_minutes) & passed)
+                  .join(earlier.select("order_id"), "order_id", "left_anti").select("order_id", "placed_at"))
+        write_batch(alerts, f"{out_path}/alerts", batch_id)
+
+    writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def alerts_view(spark: SparkSession, out_path: str) -> DataFrame:
-    """Alerts raised so far: one per order that passed the SLA without a final status."""
-    rows = read_batches(spark, out_path, OUTPUT_SCHEMA)
-    return rows.where(F.col("kind") == "alert").select("order_id", "placed_at", "batch_id")
+    """Alerts raised so far: one per order that passed the deadline without a final status."""
+    return read_batches(spark, f"{out_path}/alerts", ALERTS_SCHEMA)
 
 
 def breaches_view(spark: SparkSession, out_path: str, sla_minutes: int = SLA_MINUTES) -> DataFrame:
-    """Orders with a placed transition whose final status is missing or came after the SLA."""
-    rows = read_batches(spark, out_path, OUTPUT_SCHEMA).where(F.col("kind") == "state")
-    latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct("placed_at", "final_at", "final_status"), F.struct("batch_id", "seq")).alias("s"))
-    s = latest.select("order_id", "s.*")
-    late = F.col("final_at") > F.col("placed_at") + F.make_interval(mins=F.lit(sla_minutes))
-    out = (s.where(F.col("placed_at").isNotNull() & (F.col("final_at").isNull() | late))
-            .withColumn("minutes_to_final",
-                        (F.unix_micros("final_at") - F.unix_micros("placed_at")).cast("double") / 60_000_000.0))
+    """Orders with a placed transition whose final status is missing or came after the deadline."""
+    late = merged_times(read_batches(spark, f"{out_path}/times", TIMES_SCHEMA)).where(breached(sla_minutes))
+    out = late.select("order_id", "placed_at", F.col("final.at").alias("final_at"),
+                      F.when(F.col("final.not_delivered"), "cancelled").when(~F.col("final.not_delivered"), "delivered")
+                       .alias("final_status"))
+    out = out.withColumn("minutes_to_final",
+                         (F.unix_micros("final_at") - F.unix_micros("placed_at")).cast("double") / 60_000_000.0)
     return conform(out, "order_id bigint, placed_at timestamp, final_at timestamp, final_status string, "
                         "minutes_to_final double")
 
 
 def delivery_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that reached no final status within 45 minutes of being placed, from a
-    stateful stream over the status log (repeated transitions change nothing)."""
+    stream over the status log (repeated transitions change nothing)."""
     base = run_dir(spark, "delivery_sla_alerts", data_dir)
     run_until_caught_up(start_sla_alerts(spark, table_glob(data_dir, "order_status_log"), f"{base}/out",
                                          f"{base}/checkpoint"))

@@ -117,10 +117,8 @@ def test_sla_alerts_restart_equals_one_pass(spark, data_root, scratch_dir):
     split_by(os.path.join(odd, "order_status_log.parquet"), "status_timestamp", os.path.join(scratch_dir, "log"), 4)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     src = os.path.join(scratch_dir, "log")
-    # The feed is in time order, so a zero watermark delay loses nothing and lets
-    # orders still open at the end of one file time out before the next arrives.
-    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds", max_files_per_trigger=2).awaitTermination()
-    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds", max_files_per_trigger=1).awaitTermination()
+    sla.start_sla_alerts(spark, src, out, ck, max_files_per_trigger=2).awaitTermination()
+    sla.start_sla_alerts(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
     assert_matches_sql(sla.breaches_view(spark, out), odd, sla.DELIVERY_SLA_ALERTS_SQL)
     alerts = sla.alerts_view(spark, out)
     # One alert per order at most, and every alerted order is a breach.
@@ -129,6 +127,14 @@ def test_sla_alerts_restart_equals_one_pass(spark, data_root, scratch_dir):
     assert {r["order_id"] for r in alerts.collect()} <= breached
 
 
+def test_state_is_not_lost_when_a_listing_fails(spark, scratch_dir):
+    from cartpulse.streaming.common import VersionedTable
+    bad = VersionedTable(spark, "nosuchstore://folder/table", "id bigint")
+    with pytest.raises(Exception, match="nosuchstore"):
+        bad.latest_version()
+    assert VersionedTable(spark, os.path.join(scratch_dir, "none"), "id bigint").latest_version() is None
+
+
 def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
     import datetime as dt
 
@@ -149,13 +155,13 @@ def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
     pq.write_table(log([(1, 1, "placed", 0), (2, 2, "placed", 0), (3, 2, "delivered", 10)]),
                    os.path.join(src, "a.parquet"))
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds").awaitTermination()
+    sla.start_sla_alerts(spark, src, out, ck).awaitTermination()
     assert sla.alerts_view(spark, out).count() == 0
     # Later traffic moves event time past the deadlines of orders 1 and 3; each alerts exactly once.
     pq.write_table(log([(4, 3, "placed", 120), (5, 1, "placed", 0)]), os.path.join(src, "b.parquet"))
-    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds").awaitTermination()
+    sla.start_sla_alerts(spark, src, out, ck).awaitTermination()
     pq.write_table(log([(6, 4, "placed", 240)]), os.path.join(src, "c.parquet"))
-    sla.start_sla_alerts(spark, src, out, ck, watermark="0 seconds").awaitTermination()
+    sla.start_sla_alerts(spark, src, out, ck).awaitTermination()
     assert sorted(r["order_id"] for r in sla.alerts_view(spark, out).collect()) == [1, 3]
     breaches = {r["order_id"]: r for r in sla.breaches_view(spark, out).collect()}
     assert set(breaches) == {1, 3, 4} and breaches[1]["final_at"] is None
