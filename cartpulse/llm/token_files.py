@@ -33,7 +33,7 @@ from cartpulse.llm.hashing import chunks
 
 MANIFEST = "part int, tokens string, offsets string, ids string, width int, n_docs long, n_tokens long"
 #: Encoded words that a task remembers; it starts anew beyond them.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def encoder(path: str, width: int, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
@@ -69,7 +69,7 @@ def encoder(path: str, width: int, end_id: int) -> Callable[[list[str]], Iterato
             words[0] = (words[0],)
             if len(known) > REMEMBERED:
                 known.clear()
-            if new := list(set(words) - known.keys()):
+            if new := [w for w in set(words) if w not in known]:
                 known.update(zip(new, ids([w[0] if isinstance(w, tuple) else f" {w}" for w in new])))
             yield b"".join(map(known.__getitem__, words)) + end
 
