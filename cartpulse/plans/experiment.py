@@ -187,16 +187,13 @@ def assign_experiment(users: DataFrame, experiment_id: str, start: str, end: str
         F.col("first_seen_at").alias("assigned_at"), F.lit(reason).alias("eligibility_reason"))
 
 
-ASSIGNMENT_DDL = "user_id bigint, variant string, assigned_at timestamp, eligibility_reason string, experiment_id string"
-
-
 def experiment_assignment(spark: SparkSession, data_dir: str, experiment_id: str = "fee_preview_v1",
                           start: str = "2026-07-01 00:00:00", end: str = "2026-08-01 00:00:00") -> DataFrame:
-    """Assign eligible July 2026 new users to the fee-preview experiment, 50/50, and return the written table."""
+    """Assign eligible July 2026 new users to the fee-preview experiment, 50/50: write the
+    assignment table and return its rows."""
     t = Tables(spark, data_dir)
-    path = job_dir(spark, "assignments", data_dir)
-    write_assignments(assign_experiment(t.app_users, experiment_id, start, end), path)
-    out = spark.read.schema(ASSIGNMENT_DDL).parquet(path).where(F.col("experiment_id") == experiment_id)
+    out = assign_experiment(t.app_users, experiment_id, start, end)
+    write_assignments(out, job_dir(spark, "assignments", data_dir))
     return conform(out, "experiment_id string, user_id bigint, variant string, assigned_at timestamp, "
                         "eligibility_reason string")
 

@@ -128,3 +128,10 @@ def test_assignment_is_stable_and_balanced(spark, sf001):
     share = (experiment.assign_experiment(big, "fee_preview_v1", "2026-07-01", "2026-08-01")
              .agg(F.avg((F.col("variant") == "treatment").cast("double"))).first()[0])
     assert abs(share - 0.5) < 0.01
+
+
+def test_assignment_table_is_written(spark, sf0001):
+    from cartpulse.session import job_dir
+    rows = experiment.experiment_assignment(spark, sf0001)
+    stored = spark.read.parquet(job_dir(spark, "assignments", sf0001)).select(*rows.columns)
+    assert stored.count() > 0 and stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
