@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.columns import count_when, ratio, share_when, week_start
 from cartpulse.operators.sequence import ordinal_within
 from cartpulse.operators.shape import conform
+from cartpulse.session import job_dir
 from cartpulse.sources.tables import Tables
 
 
@@ -203,3 +204,42 @@ SELECT checkout_id, attempts, derived_outcome,
        checkout_outcome AS recorded_outcome, derived_outcome = checkout_outcome AS matches, last_method
 FROM d
 """
+
+
+def payment_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts whose money and orders disagree; the open issues are also written for the finance team.
+
+    Both tables are reduced together, so each checkout is shuffled once and neither side can be missing.
+    """
+    t = Tables(spark, data_dir)
+    none = F.lit(0)
+    paid = t.payments.filter(F.col("payment_status") == "success").select(
+        "checkout_id", F.lit(1).alias("paid"), F.col("amount").alias("paid_amount"), none.alias("ordered"), none.alias("order_value"))
+    ordered = t.shop_orders.select(
+        "checkout_id", none.alias("paid"), none.alias("paid_amount"), F.lit(1).alias("ordered"), "order_value")
+    sides = (paid.unionByName(ordered).groupBy("checkout_id").agg(
+        F.sum("paid").alias("successful_attempts"), F.sum("paid_amount").alias("paid_amount"),
+        F.sum("ordered").alias("orders"), F.sum("order_value").alias("order_value"))
+        .withColumn("difference", F.col("paid_amount") - F.col("order_value")))
+    issue = (F.when(F.col("orders") == 0, F.lit("paid_without_order"))
+              .when(F.col("successful_attempts") == 0, F.lit("order_without_payment"))
+              .when(F.col("successful_attempts") > 1, F.lit("paid_twice"))
+              .when(F.abs("difference") > 0.01, F.lit("amount_differs")))
+    out = conform(sides.withColumn("issue", issue).filter(F.col("issue").isNotNull()),
+                  "checkout_id bigint, issue string, successful_attempts bigint, paid_amount decimal(22,2), orders bigint, "
+                  "order_value decimal(22,2), difference decimal(23,2)")
+    out.write.mode("overwrite").parquet(job_dir(spark, "payment-issues", data_dir))
+    return out
+
+
+PAYMENT_ORDER_RECONCILIATION_SQL = """
+WITH p AS (SELECT checkout_id, count(*) AS n, sum(amount) AS v FROM payments WHERE payment_status = 'success' GROUP BY 1),
+o AS (SELECT checkout_id, count(*) AS n, sum(order_value) AS v FROM shop_orders GROUP BY 1),
+j AS (SELECT checkout_id, coalesce(p.n, 0) AS successful_attempts, coalesce(p.v, 0) AS paid_amount, coalesce(o.n, 0) AS orders,
+             coalesce(o.v, 0) AS order_value, coalesce(p.v, 0) - coalesce(o.v, 0) AS difference
+      FROM p FULL JOIN o USING (checkout_id)),
+i AS (SELECT *, CASE WHEN orders = 0 THEN 'paid_without_order' WHEN successful_attempts = 0 THEN 'order_without_payment'
+                     WHEN successful_attempts > 1 THEN 'paid_twice' WHEN abs(difference) > 0.01 THEN 'amount_differs' END AS issue
+      FROM j)
+SELECT checkout_id, issue, successful_attempts, paid_amount, orders, order_value, difference FROM i WHERE issue IS NOT NULL
+"""
