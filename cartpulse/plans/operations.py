@@ -11,7 +11,7 @@ from cartpulse.functions.columns import FEE_CHANGE_AT, count_when, norm_label, r
 from cartpulse.operators.sequence import ordinal_by_day
 from cartpulse.operators.shape import conform
 from cartpulse.session import job_dir
-from cartpulse.sources.tables import Tables, table_path, use_utc
+from cartpulse.sources.tables import Tables, table_path
 
 RELEASES_DDL = "release_id BIGINT, app_version STRING, released_at TIMESTAMP"
 
