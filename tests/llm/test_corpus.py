@@ -164,6 +164,20 @@ def test_personal_data_is_confirmed_by_checksums(spark, nothing):
     assert personal_data.redact(rows).filter("doc_id = 1").first().text.startswith("Mail <email> or call <phone>, card <card>")
 
 
+PROSE = "A long sentence about tea, with commas, and many words in it. It goes on, as texts do."
+
+
+def test_main_text_keeps_parts_of_the_article_whatever_their_names():
+    inner = (f"<header class='entry-header'><h1>Tea</h1></header><p>{PROSE}</p><h2 id='search-and-sharing'>Search and sharing</h2>"
+             f"<p>{PROSE}</p><section id='related-work'><h2>Related work</h2><p>{PROSE}</p></section>"
+             "<div class='share-bar'><ul><li>Send</li><li>Print</li></ul></div>"
+             f"<div class='comments'><p>{PROSE}</p></div>")
+    want = "\n\n".join(["Tea", PROSE, "Search and sharing", PROSE, "Related work", PROSE])
+    assert main_text.main_text(f"<body><article>{inner}</article></body>") == want
+    assert main_text.main_text(f"<body><header>Site</header><div class='page has-sidebar'><div>{inner}</div>"
+                               "<div class='sidebar'><p>New, new.</p></div></div></body>") == want
+
+
 def test_main_text_leaves_the_frame_out():
     page = ("<head><title>x</title></head><body><header>Site</header><nav><a>Home</a></nav><div class='post'><h1>Tea &amp; more</h1>"
             "<p>A long sentence,\n with commas, and <b>words</b>.<p>Another one, which is long enough too.</div>"
