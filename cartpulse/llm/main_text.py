@@ -12,6 +12,7 @@ with a suspicious name goes only if none of its tag paths has the ratios of cont
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
@@ -154,10 +155,11 @@ def path_scores(blocks: list[tuple[tuple, str]]) -> tuple[list[float], list[floa
     return [a * (1 + b) for a, b in raw], [a * (1 + b) for a, b in zip(*map(smooth, zip(*raw)))] if raw else []
 
 
-def container(content: list[tuple[tuple, str]]) -> tuple:
+def container(content: list[tuple[tuple, str]], sure: list[tuple]) -> tuple:
     """The path of the element that holds the article.
 
-    It is the innermost element with nearly all text of the blocks in ``content``, or the article element around it.
+    It is the article element around nearly all text of the blocks in ``content``. Without one, it is the
+    innermost element around all paths in ``sure``, so that no section beside the longest is lost.
     """
     weight: Counter = Counter()
     for path, text in content:
@@ -166,6 +168,7 @@ def container(content: list[tuple[tuple, str]]) -> tuple:
     named = [i for i, element in enumerate(best) if element[0] in HOLDERS]
     if named:
         return best[:named[-1] + 1]
+    best = tuple(os.path.commonprefix(sure or [path for path, _ in content]))
     # A paragraph or list isn't an article: take what is around it.
     while best and best[-1][0] not in {"body", "div", "html", "section", "td"}:
         best = best[:-1]
@@ -182,9 +185,10 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     own, smooth = path_scores(blocks)
-    # Blocks that reach half the mean score are content.
+    # Blocks that reach half the mean score are content, surely so if they do without their neighbours.
     least = 0.5 * sum(smooth) / len(smooth)
     content = [block for block, score in zip(blocks, smooth) if score >= least]
+    sure = [path for (path, _), a, b in zip(blocks, own, smooth) if min(a, b) >= least]
 
     # What holds most of the content is no part beside it, whatever its name; nor is what has its id from its heading.
     held = Counter()
@@ -198,7 +202,7 @@ def main_text(html: str | None) -> str:
         return any(suspicion >= HEADER and held[number] <= most and number not in titled for _, number, suspicion, _ in path)
 
     content = [(path, text) for path, text in content if not beside(path)] or content
-    inside = container(content)
+    inside = container(content, [path for path in sure if not beside(path)])
     depth = len(inside)
     alive = {element[1] for path, a in zip((path for path, _ in blocks), own) if a >= least for element in path}
 

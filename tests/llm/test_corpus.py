@@ -178,6 +178,13 @@ def test_main_text_keeps_parts_of_the_article_whatever_their_names():
                                "<div class='sidebar'><p>New, new.</p></div></div></body>") == want
 
 
+def test_main_text_keeps_sections_beside_the_longest():
+    page = (f"<body><header>Site</header><div>Skip</div><div><section><h2>One</h2>{f'<p>{PROSE}</p>' * 8}</section>"
+            f"<section><h2>Two</h2><p>{PROSE}</p></section><div id='related-work'><h2>Related work</h2><p>{PROSE}</p></div></div>"
+            f"<div id='cookie-notice'><p>{PROSE}</p></div></body>")
+    assert main_text.main_text(page) == "\n\n".join(["One", *[PROSE] * 8, "Two", PROSE, "Related work", PROSE])
+
+
 def test_main_text_leaves_the_frame_out():
     page = ("<head><title>x</title></head><body><header>Site</header><nav><a>Home</a></nav><div class='post'><h1>Tea &amp; more</h1>"
             "<p>A long sentence,\n with commas, and <b>words</b>.<p>Another one, which is long enough too.</div>"
