@@ -81,12 +81,17 @@ KINDS = [
 BASE = ["email", "ip", "card", "phone"]
 #: Characters before a match in which context words count, what one adds, and the score that a weak kind needs.
 NEARBY, CONTEXT_WEIGHT, LEAST_SCORE = 40, 0.3, 0.5
+#: What may stand between the members of a list, which share the context of the first: no words but a conjunction.
+BETWEEN = r"^[^\p{L}\p{N}]*+(?:(?:and|or|und|oder|et|ou|y|o)(?![\p{L}\p{N}])[^\p{L}\p{N}]*+)?$"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,score:double>"
 
 
 def matches(text: Column, kind: Kind, rank: int) -> Column:
-    """All confirmed spans of one kind, left to right."""
+    """All confirmed spans of one kind, left to right.
+
+    Context is sought in the text before a match, earlier matches included.
+    """
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"))
     nothing = F.array().cast(f"array<{SPAN}>")
@@ -95,17 +100,21 @@ def matches(text: Column, kind: Kind, rank: int) -> Column:
         gap, value = part["gap"], part["value"]
         start = acc["at"] + F.length(gap)
         end = start + F.coalesce(F.length(value), F.lit(0))
-        near = F.lower(F.right(gap, F.lit(NEARBY))).rlike(kind.context)
+        before = F.right(F.concat(acc["before"], F.right(gap, F.lit(NEARBY))), F.lit(NEARBY))
+        listed = acc["near"] & (F.length(gap) <= NEARBY) & F.lower(gap).rlike(BETWEEN)
+        near = listed | F.lower(before).rlike(kind.context)
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, CONTEXT_WEIGHT).otherwise(0.0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), value.alias("value"), score.alias("score"))
         good = value.isNotNull() & F.when(value.isNotNull(), kind.valid(value)).otherwise(False)
         if not kind.always:
             good = good & (score >= LEAST_SCORE)
-        return F.struct(end.alias("at"), F.when(good, F.concat(acc["found"], F.array(span))).otherwise(
-            acc["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.right(F.concat(before, F.coalesce(value, F.lit(""))), F.lit(NEARBY)).alias("before"),
+                        near.alias("near"), F.when(good, F.concat(acc["found"], F.array(span))).otherwise(
+                            acc["found"]).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda acc: acc["found"])
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), nothing.alias("found"))
+    found = F.aggregate(parts, start, step, lambda acc: acc["found"])
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
 
 

@@ -164,6 +164,17 @@ def test_personal_data_is_confirmed_by_checksums(spark, nothing):
     assert personal_data.redact(rows).filter("doc_id = 1").first().text.startswith("Mail <email> or call <phone>, card <card>")
 
 
+def test_numbers_in_a_list_share_their_context(spark):
+    # Made-up numbers for the test.
+    numbers = [f"{i}23-45-678{i}" for i in range(1, 7)]
+    texts = ["SSN: " + ", ".join(numbers[:5]) + " and " + numbers[5], "SSN " + numbers[0] + " of Ann, " + numbers[1],
+             "SSN " + numbers[0] + ". Orders that came in later than this week: " + numbers[1], ", ".join(numbers)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [s.value for s in r.personal_data] for r in personal_data.find_personal_data(rows).collect()}
+    assert got == {0: numbers, 1: numbers[:2], 2: numbers[:1], 3: []}
+    assert personal_data.redact(rows).filter("doc_id = 1").first().text == "SSN <national_id> of Ann, <national_id>"
+
+
 PROSE = "A long sentence about tea, with commas, and many words in it. It goes on, as texts do."
 
 
