@@ -1,10 +1,8 @@
-"""Near-duplicates by a MinHash LSH forest: documents that share at least 80% of their word shingles.
+"""Near-duplicates by MinHash and fixed banding: documents that share at least 80% of their word shingles.
 
-Every text has a signature in each tree of the forest, a sequence of MinHash values. Sorted
-by their signatures, texts with a common prefix stand together, and the longer the prefix,
-the more alike they are. Starting from whole signatures, the matched prefix is shortened until
-a pair at the threshold is met in some tree with the target recall; texts that share such a
-prefix are compared by their real shingle sets.
+Every text has several short sequences of MinHash values, one for each band (``tree`` in the code).
+Their length is the same for all texts. It is the greatest with which a pair at the threshold agrees in
+some band with the target recall. Texts that agree in a band are compared by their real shingle sets.
 
 Texts with the same shingles are one class from the start, and only one of them is
 compared. A large group of texts under one prefix is cut into tiles that many tasks compare;
@@ -31,7 +29,7 @@ COLUMNS = 8192
 
 
 def prefix_length(trees: int, levels: int, threshold: float, recall: float) -> int:
-    """Shorten the matched prefix until pairs at the threshold meet in some tree with the target recall."""
+    """The most values, up to ``levels``, with which pairs at the threshold agree in some band with the target recall."""
     length = levels
     while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
         length -= 1
