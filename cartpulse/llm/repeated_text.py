@@ -105,7 +105,8 @@ def sort_pieces(window: int):
             at.append(at[-1] + sum(lengths[-len(pieces):]))
         # Neither byte occurs in UTF-8. With 2 added they are the smallest symbols: 0 ends a string, 1 a piece.
         symbols = np.frombuffer(b"".join(texts), np.uint8) + np.uint8(2)
-        found = repeated_windows(symbols, np.array(at), window, LONGEST_PIECE + 2 * window)
+        # What two suffixes share can go on from the end of a piece through most of the next one.
+        found = repeated_windows(symbols, np.array(at), window, 2 * (LONGEST_PIECE + window))
         ends = np.cumsum(lengths)
         begins = ends - lengths
         piece = np.repeat(np.arange(len(ends)), lengths)

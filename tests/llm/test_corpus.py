@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def test_repeated_passages_match_all_windows(docs, nothing, monkeypatch, most_pi
     assert repeated_text.without_repeats(nothing).count() == 0
 
 
+def test_repeats_are_found_across_the_ends_of_pieces():
+    # Made-up pieces of the greatest length: two pairs share all but one byte, and follow each other in the same order.
+    r, size = random.Random(5), repeated_text.LONGEST_PIECE + 400 - 2
+    s, t = ("".join(r.choices("abcdefgh", k=size)).encode() for _ in range(2))
+    pieces = [b"x" + s, t + b"y", b"w" + s, t + b"z"]
+    batch = pa.RecordBatch.from_pydict({"key": [1] * 4, "digest": [0, 1, 2, 3], "bytes": pieces})
+    got = [tuple(r.values()) for b in repeated_text.sort_pieces(400)(iter([batch])) for r in b.to_pylist()]
+    assert sorted(got) == [(1, 0, 1, size + 1), (1, 1, 0, size), (1, 2, 1, size + 1), (1, 3, 0, size)]
+
+
 def test_suffix_arrays_match_sorting():
     r = np.random.default_rng(3)
     for _ in range(150):
