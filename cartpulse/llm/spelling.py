@@ -3,9 +3,9 @@
 Pairs are found by pivotal grams. Bigrams are ranked from rare to common over the whole vocabulary. The three
 rarest of a word, ties included, are its prefix. Two disjoint ones among them are its pivots, chosen by dynamic
 programming for the fewest words that hold them. One edit can change only one of two disjoint bigrams, so of two
-words one edit apart, the one whose prefix ends earlier in the ranking has a pivot that is in the other's prefix, moved by
-at most one place. The edit also leaves one half of the word whole. A join on the bigram and that half,
-limited by place, finds every pair; the edit distance confirms it.
+words one edit apart, the one whose prefix ends earlier in the ranking has a pivot that is in the other's prefix.
+That pivot stands at the same place, counted from the end that the edit didn't move, and all letters on that side of it are the
+same. A join on the pivot with these letters finds every pair; the edit distance confirms it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from cartpulse.llm.common import ascii_lower, table, written
 LETTERS = "[A-Za-zÀ-ÿ]"
 #: Bigrams are numbered up to here, so that their counts have a fixed size in any alphabet. Two that share a number only add candidates.
 GRAMS = 1 << 16
+#: Where more letters than this remain on the side of the edit, the half of them that it leaves alone is part of the key.
+OPEN = 4
 
 
 def pivots(places: list[int], costs: list[int], count: int = 2, width: int = 2) -> list[int]:
@@ -69,28 +71,28 @@ def near_words(counts: DataFrame) -> DataFrame:
 
     ranked = written(words.select("word", "n", F.arrow_udf(prefixes, "array<struct<gram:int,place:int,pivot:boolean>>")("grams").alias("grams")),
                      "word-grams")
-    size = F.char_length("word")
-    half = F.floor(size / 2).cast("int")
-
-    def start(letters: Column) -> Column:
-        return F.substring("word", F.lit(1), letters)
-
-    def end(letters: Column) -> Column:
-        return F.substring("word", size - letters + 1, letters)
-
-    def keyed(gram_filter: Column, starts: list[Column], ends: list[Column]) -> DataFrame:
-        halves = F.array(*[F.xxhash64(F.lit(0), start(x)) for x in starts], *[F.xxhash64(F.lit(1), end(x)) for x in ends])
-        rows = ranked.select("word", "n", halves.alias("halves"), F.explode("grams").alias("g")).filter(gram_filter)
-        return rows.select("word", "n", "g.place", "g.gram", F.explode("halves").alias("half"))
-
-    # A word's half against the halves that words of one letter less, as many, or one more may have.
-    a = keyed(F.col("g.pivot"), [half], [size - half]).alias("a")
-    b = keyed(F.lit(True), [F.floor((size - 1) / 2).cast("int"), F.floor((size + 1) / 2).cast("int")], [half, half + 1]).alias("b")
-    close = ((F.col("a.half") == F.col("b.half")) & (F.col("a.gram") == F.col("b.gram"))
-             & (F.abs(F.col("a.place") - F.col("b.place")) <= 1) & (F.levenshtein("a.word", "b.word", 1) == 1))
-    pairs = a.join(b, close).select(F.struct("a.word", "a.n").alias("x"), F.struct("b.word", "b.n").alias("y"))
-    both = pairs.select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("p"))
-    return both.select("p.x.word", "p.x.n", F.col("p.y.word").alias("near"), F.col("p.y.n").alias("near_n")).distinct()
+    def keyed(grams: DataFrame, longer: list[int]) -> DataFrame:
+        """``word, n, key`` for all that an edit beside a gram can leave alone in words ``longer`` by so many letters."""
+        word, place, keys = F.col("word"), F.col("g.place"), []
+        after = (F.substring(word, F.lit(1), place + 2), F.substring(word, place + 3, F.char_length(word)))
+        before = (F.substring(word, place + 1, F.char_length(word)), F.substring(word, F.lit(1), place))
+        for side, (kept, rest) in enumerate([after, before]):
+            size = F.char_length(rest)
+            keys.append(F.when(size + longer[0] <= OPEN, F.xxhash64(F.lit(side), kept)))
+            for more in longer:
+                first, last = F.floor((size + more) / 2).cast("int"), F.ceil((size + more) / 2).cast("int")
+                halves = [F.xxhash64(F.lit(side + 2), kept, F.substring(rest, F.lit(1), first)),
+                          F.xxhash64(F.lit(side + 4), kept, F.substring(rest, size - last + 1, last))]
+                keys += [F.when(size + longer[-1] > OPEN, half) for half in halves]
+        return grams.select("word", "n", F.explode(F.array(*keys)).alias("key")).filter("key IS NOT NULL")
+
+    grams = ranked.select("word", "n", F.explode("grams").alias("g"))
+    a, b = keyed(grams.filter("g.pivot"), [0]).alias("a"), keyed(grams, [-1, 1]).alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.levenshtein("a.word", "b.word", 1) == 1))
+    x, y = F.struct("a.word", "a.n"), F.struct("b.word", "b.n")
+    once = pairs.select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y")).distinct()
+    both = once.select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("p"))
+    return both.select("p.x.word", "p.x.n", F.col("p.y.word").alias("near"), F.col("p.y.n").alias("near_n"))
 
 
 def spelling_forms(words: DataFrame, least_length: int = 7, least_count: int = 2, factor: int = 10) -> DataFrame:
