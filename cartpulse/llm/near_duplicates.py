@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.llm.common import row_digest, table, written
+from cartpulse.llm.decontamination import bit_table
 from cartpulse.llm.groups import connected, runs
 from cartpulse.llm.hashing import all_shingles, chunks, mixed, shingle_sets
 
@@ -26,6 +27,8 @@ from cartpulse.llm.hashing import all_shingles, chunks, mixed, shingle_sets
 TILE = 512
 #: Shingles of a tile that are compared at a time.
 COLUMNS = 8192
+#: 64-bit words of the table that marks the texts to compare: 16 bits a text, but 16 MB at most.
+MOST_WORDS = 2 ** 21
 
 
 def prefix_length(trees: int, levels: int, threshold: float, recall: float) -> int:
@@ -130,6 +133,17 @@ def compare(threshold: float):
     return compare_all
 
 
+def marked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``row_key`` isn't a ``key`` of ``members``, so that their text needn't be shuffled.
+
+    All members stay. Beyond the greatest table size more of the others do.
+    """
+    words = min(MOST_WORDS, max(1024, members.count() // 4))
+    bits = bit_table(members.select(F.xxhash64("key").alias("shingle")), words)
+    slot = F.pmod(F.xxhash64("row_key"), F.lit(words * 64))
+    return texts.filter(F.bit_get(F.element_at(bits, F.shiftright(slot, 6).cast("int") + 1), (slot % 64).cast("int")) == 1)
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, trees: int = 24, levels: int = 10,
                   recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``row_key, doc_id, class_key, class_id, links``.
@@ -169,7 +183,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, tre
             out += [hashes[a:b].tobytes() for a, b in zip(at, at[1:])]
         return pa.array(out, pa.binary())
 
-    compared = (texts.join(members, F.col("row_key") == F.col("key")).drop("key")
+    compared = (marked(texts, members).join(members, F.col("row_key") == F.col("key")).drop("key")
                      .select("row_key", F.arrow_udf(sets, "binary")("text").alias("shingles"), F.explode("tiles").alias("m"))
                      .select("row_key", "shingles", "m.*")
                      .join(classes.select(F.col("key").alias("row_key"), "copies", "prefixes"), "row_key")
