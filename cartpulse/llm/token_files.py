@@ -19,6 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,11 @@ from cartpulse.llm.common import table, work_path, written
 from cartpulse.llm.hashing import chunks
 
 MANIFEST = "part int, tokens string, offsets string, ids string, width int, n_docs long, n_tokens long"
-#: Encoded words that a task remembers; it starts anew beyond them.
+#: Encoded words that a Python worker remembers from task to task; it starts anew beyond them.
 REMEMBERED = 1_000_000
 
 
+@lru_cache(maxsize=1)
 def encoder(path: str, width: int, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
     """A function from texts to their ids as bytes, each with the end id.
 
