@@ -8,9 +8,11 @@ that compares two columns ignores rows where either is null.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import count_when, ratio, seconds_between
@@ -514,16 +516,25 @@ class ContractViolation(AssertionError):
     """Raised when at least one data-contract check has violations."""
 
 
-def run_contract_suite(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
-    """Evaluate every check in one job; raise naming every failing check.
+def enforced(checks: DataFrame) -> DataFrame:
+    """``checks`` (``check_name, violations``), unless one has violations: then the job that reads them ends with an
+    error that names all of those. Counts and verdict are one plan, so nothing is computed twice."""
+    failing = F.array_sort(F.collect_list(F.when(F.col("violations") > 0, F.concat("check_name", F.lit(" ("), "violations", F.lit(")"))))
+                           .over(Window.partitionBy(F.lit(1))))  # one row per check
+    stop = F.raise_error(F.concat(F.lit("data-contract checks failed: "), F.array_join("_failing", ", ")))
+    return (checks.withColumn("_failing", failing)
+                  .where(F.when(F.size("_failing") > 0, stop.cast("boolean")).otherwise(True)).drop("_failing"))
 
-    The result has one row per check, so collecting it is bounded by the suite size.
-    """
-    rows = [(r["check_name"], r["violations"]) for r in contract_checks(spark, data_dir).collect()]
-    failing = [f"{name} ({n})" for name, n in rows if n]
-    if failing:
-        raise ContractViolation("data-contract checks failed: " + ", ".join(failing))
-    return rows
+
+def run_contract_suite(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
+    """Evaluate every check in one job; raise naming every failing check."""
+    try:
+        return [(r["check_name"], r["violations"]) for r in enforced(contract_checks(spark, data_dir)).collect()]
+    except PySparkException as error:
+        found = re.search(r"data-contract checks failed: [^\n]*\)", str(error))
+        if not found:
+            raise
+        raise ContractViolation(found.group()) from error
 
 
 CONTRACT_CHECK_SUITE_SQL = f"""
