@@ -171,3 +171,8 @@ def json_object_ok(text: str | Column) -> Column:
     followed = F.from_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"end":1}')), "v MAP<STRING, STRING>, end INT",
                            STRICT_JSON)
     return F.coalesce((F.size(alone) == 1) & followed["v"].isNotNull() & (followed["end"] == 1), F.lit(False))
+
+
+def json_field(text: str | Column, name: str) -> Column:
+    """The text of one field of a JSON object; null if the whole text isn't one object or lacks the field."""
+    return F.when(json_object_ok(text), F.from_json(col(text), "MAP<STRING, STRING>", STRICT_JSON)[name])

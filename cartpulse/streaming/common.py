@@ -4,7 +4,7 @@ and versioned tables merged one micro-batch at a time."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,11 +44,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def read_if_there(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema_ddl: str, base_path: str | None = None) -> DataFrame | None:
     """The files in ``path``, or None if it doesn't exist. Every other error is raised, so that a listing that
-    fails is never taken for an empty state."""
+    fails is never taken for an empty state. Folders below ``base_path`` are partitions."""
     try:
-        return spark.read.schema(schema_ddl).parquet(path)
+        reader = spark.read.schema(schema_ddl)
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -69,6 +70,42 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+class DailyLog:
+    """Rows kept once per key, however late they or their copies arrive.
+
+    Copies of a row share its time, so a micro-batch is compared only with the stored keys of the days that it
+    touches. Rows lie in a folder per day and micro-batch; a replayed batch ignores what it wrote before and replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, time_col: str):
+        self.spark, self.path, self.schema_ddl, self.time_col = spark, path.rstrip("/"), schema_ddl, time_col
+
+    def _day(self) -> Column:
+        return F.coalesce(F.to_date(self.time_col), F.to_date(F.lit("1970-01-01")))
+
+    def new_rows(self, batch: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
+        """The rows of ``batch``, one for each value of ``keys``, that no earlier batch has stored."""
+        rows = batch.dropDuplicates(keys)
+        days = [str(r[0]) for r in batch.select(self._day()).distinct().collect()]  # bounded by the calendar
+        if not days:
+            return rows
+        stored = read_if_there(self.spark, f"{self.path}/day={{{','.join(days)}}}", f"{self.schema_ddl}, batch_id bigint", self.path)
+        if stored is None:
+            return rows
+        return rows.join(stored.filter(F.col("batch_id") < batch_id).select(*keys), keys, "left_anti")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's new rows. The same batch always has the same new rows, so a replay replaces all it wrote."""
+        (rows.withColumn("day", self._day()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path))
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All stored rows, or those of one batch."""
+        path = self.path if batch_id is None else f"{self.path}/day=*/batch_id={batch_id}"
+        found = read_if_there(self.spark, path, f"{self.schema_ddl}, day date, batch_id bigint", self.path)
+        return self.spark.createDataFrame([], self.schema_ddl) if found is None else found.drop("day", "batch_id")
+
+
 class VersionedTable:
     """A table rewritten once per micro-batch as folder ``v=<batch_id>``.
 

@@ -1,49 +1,55 @@
 """Streaming jobs over the app event feed.
 
 The collector delivers rows minutes to days late and repeats about one row in a
-hundred verbatim. Deduplication is a streaming ``dropDuplicatesWithinWatermark``
-on ``event_id``: its state lives in the checkpointed state store and expires
-once the event-time watermark has passed, so it stays bounded. The watermark
-delay exceeds the worst lateness (five days in transit plus a device clock up
-to two days behind), so no row is ever dropped for being late.
-
-Sinks are exactly-once: the file sink commits through its own log, and
-``foreachBatch`` sinks write each micro-batch to a partition named after its
+hundred verbatim. No row is dropped for being late: a micro-batch is compared with
+the event ids stored for the days that it touches, so there is no watermark behind which an
+event would be lost or a repeat counted again, and no state that grows in memory.
+
+Sinks are exactly-once: each micro-batch writes to partitions named after its
 batch id, which a replay after a failure simply replaces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpulse.functions.columns import band_left, json_object_ok
+from cartpulse.functions.columns import band_left, json_field, json_object_ok
 from cartpulse.operators.shape import conform
 from cartpulse.sources.tables import SCHEMAS_DDL
-from cartpulse.streaming.common import read_batches, run_dir, run_until_caught_up, stream_table, table_glob, \
+from cartpulse.streaming.common import DailyLog, read_batches, run_dir, run_until_caught_up, stream_table, table_glob, \
     write_batch
 
-# Longest event-time lateness accepted: 5 days in transit + 2 days of clock skew, with margin.
-EVENT_WATERMARK = "8 days"
+DISTINCT_EVENTS = SCHEMAS_DDL["app_events"] + ", properties_valid boolean"
 
 
-def deduplicated_events(events: DataFrame, watermark: str = EVENT_WATERMARK) -> DataFrame:
-    """Streaming events with verbatim repeats removed (first copy kept)."""
-    return events.withWatermark("event_timestamp", watermark).dropDuplicatesWithinWatermark(["event_id"])
+def start_event_job(spark: SparkSession, source: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                    available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Feed the micro-batches of app_events to ``sink``."""
+    events = stream_table(spark, source, "app_events", max_files_per_trigger)
+    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 # ---------------------------------------------------------------------------------- dedup table
 
-def start_event_dedup(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      watermark: str = EVENT_WATERMARK) -> StreamingQuery:
+def event_log(spark: SparkSession, path: str) -> DailyLog:
+    return DailyLog(spark, path, DISTINCT_EVENTS, "event_timestamp")
+
+
+def start_event_dedup(spark: SparkSession, source: str, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append each new distinct event, with ``properties_valid``, to a parquet table."""
-    ev = deduplicated_events(stream_table(spark, source, "app_events", max_files_per_trigger), watermark)
-    out = ev.withColumn("properties_valid", json_object_ok("event_properties"))
-    writer = out.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+    log = event_log(spark, table_path)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = log.new_rows(batch, batch_id, ["event_id"])
+        log.append(new.withColumn("properties_valid", json_object_ok("event_properties")), batch_id)
+
+    return start_event_job(spark, source, sink, checkpoint, **trigger)
 
 
 def event_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,55 +58,45 @@ def event_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Running it again resumes from the recorded progress and adds only new rows.
     """
-    base = run_dir(spark, "event_stream_dedup", data_dir)
+    base = run_dir(spark, "distinct_events", data_dir)
     run_until_caught_up(start_event_dedup(spark, table_glob(data_dir, "app_events"), f"{base}/table",
                                           f"{base}/checkpoint"))
-    out = spark.read.schema(SCHEMAS_DDL["app_events"] + ", properties_valid boolean").parquet(f"{base}/table")
-    return conform(out, SCHEMAS_DDL["app_events"] + ", properties_valid boolean")
+    return conform(event_log(spark, f"{base}/table").read(), DISTINCT_EVENTS)
 
 
 # ---------------------------------------------------------------------------------- live counts
 
+LIVE_FACTS = "event_id bigint, window_start timestamp, event_name string, user_id bigint"
 LIVE_DELTAS = "window_start timestamp, event_name string, events bigint, users bigint"
 
 
-def _window_start(minutes: int):
-    return F.window("event_timestamp", f"{minutes} minutes").start
-
-
 def start_live_event_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                            window_minutes: int = 5, available_now: bool = True,
-                            max_files_per_trigger: int | None = None,
-                            watermark: str = EVENT_WATERMARK) -> StreamingQuery:
+                            window_minutes: int = 5, **trigger) -> StreamingQuery:
     """Per micro-batch, count first occurrences per (window, event name).
 
-    Two deduplications run side by side on the same feed: by ``event_id``
-    (each new event adds one to ``events``) and by ``(window, event name,
-    user)`` (each new user of a window adds one to ``users``). Each batch writes
-    its increments; a window's counts are the sum of its increments, so late
-    rows simply add a later increment to an old window.
+    Each new event adds one to ``events``, each new user of a window one to ``users``. Every batch writes its
+    increments under ``out_path``; a window's counts are their sum, so late rows simply add a later
+    increment to an old window. The events seen so far are kept beside them, without their properties.
     """
-    src = stream_table(spark, source, "app_events", max_files_per_trigger).withWatermark("event_timestamp", watermark)
-    firsts_ev = (src.dropDuplicatesWithinWatermark(["event_id"])
-                 .select(_window_start(window_minutes).alias("window_start"), "event_name",
-                         F.lit(1).alias("e"), F.lit(0).alias("u")))
-    firsts_user = (src.withColumn("window_start", _window_start(window_minutes))
-                   .dropDuplicatesWithinWatermark(["window_start", "event_name", "user_id"])
-                   .select("window_start", "event_name", F.lit(0).alias("e"), F.lit(1).alias("u")))
+    log = DailyLog(spark, f"{out_path}/seen", LIVE_FACTS, "window_start")
+    group = ["window_start", "event_name"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("window_start", "event_name").agg(F.sum("e").alias("events"),
-                                                                 F.sum("u").alias("users"))
-        write_batch(deltas, out_path, batch_id)
+        start = F.window("event_timestamp", f"{window_minutes} minutes").start
+        facts = batch.select("event_id", start.alias("window_start"), "event_name", "user_id")
+        log.append(log.new_rows(facts, batch_id, ["event_id"]), batch_id)
+        new = log.read(batch_id)
+        users = log.new_rows(new.filter("user_id IS NOT NULL"), batch_id, [*group, "user_id"])
+        deltas = new.select(*group, F.lit(1).alias("e"), F.lit(0).alias("u")).unionByName(
+            users.select(*group, F.lit(0).alias("e"), F.lit(1).alias("u")))
+        write_batch(deltas.groupBy(*group).agg(F.sum("e").alias("events"), F.sum("u").alias("users")), f"{out_path}/counts", batch_id)
 
-    writer = firsts_ev.unionByName(firsts_user).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_event_job(spark, source, sink, checkpoint, **trigger)
 
 
 def live_counts_view(spark: SparkSession, out_path: str, window_minutes: int = 5) -> DataFrame:
     """Current counts per (window, event name): the sum of all increments written so far."""
-    deltas = read_batches(spark, out_path, LIVE_DELTAS)
+    deltas = read_batches(spark, f"{out_path}/counts", LIVE_DELTAS)
     out = (deltas.groupBy("window_start", "event_name")
            .agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
            .withColumn("window_end", F.col("window_start") + F.make_interval(mins=F.lit(window_minutes))))
@@ -111,10 +107,10 @@ def live_counts_view(spark: SparkSession, out_path: str, window_minutes: int = 5
 def live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts and distinct users per five-minute window and event name, maintained
     by a stream over app_events (late rows included, repeats once)."""
-    base = run_dir(spark, "live_event_counts", data_dir)
-    run_until_caught_up(start_live_event_counts(spark, table_glob(data_dir, "app_events"), f"{base}/deltas",
+    base = run_dir(spark, "event_counts", data_dir)
+    run_until_caught_up(start_live_event_counts(spark, table_glob(data_dir, "app_events"), f"{base}/windows",
                                                 f"{base}/checkpoint"))
-    return live_counts_view(spark, f"{base}/deltas")
+    return live_counts_view(spark, f"{base}/windows")
 
 
 LIVE_EVENT_COUNTS_SQL = """
@@ -131,30 +127,21 @@ FROM e GROUP BY 1, 2, 3
 CHECKOUT_FACTS = ("checkout_id bigint, event_name string, event_timestamp timestamp, cart_band string")
 
 
-def start_checkout_monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                           watermark: str = EVENT_WATERMARK) -> StreamingQuery:
-    """Keep the first checkout_started, payment_attempted and order_placed fact per checkout.
+def start_checkout_monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the checkout_started, payment_attempted and order_placed facts of every checkout.
 
-    Facts are deduplicated per (checkout, event name) in the stream; the cart
-    band comes from the subtotal in the checkout_started properties.
+    The cart band comes from the subtotal in the checkout_started properties. A fact that is repeated in a later
+    batch is kept again; the view counts checkouts, so repeats change nothing.
     """
-    src = stream_table(spark, source, "app_events", max_files_per_trigger)
     kinds = ["checkout_started", "payment_attempted", "order_placed"]
-    facts = (src.where(F.col("event_name").isin(kinds) & F.col("checkout_id").isNotNull())
-             .withWatermark("event_timestamp", watermark)
-             .dropDuplicatesWithinWatermark(["checkout_id", "event_name"]))
-    subtotal = F.try_variant_get(F.try_parse_json(F.col("event_properties")), "$.subtotal", "decimal(12,2)")
     band = F.when(F.col("event_name") == "checkout_started",
-                  F.coalesce(F.when(json_object_ok("event_properties"), band_left(subtotal)), F.lit("unknown")))
-    facts = facts.select("checkout_id", "event_name", "event_timestamp", band.alias("cart_band"))
+                  F.coalesce(band_left(json_field("event_properties", "subtotal").try_cast("decimal(12,2)")), F.lit("unknown")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
+        facts = batch.where(F.col("event_name").isin(kinds) & F.col("checkout_id").isNotNull())
+        write_batch(facts.select("checkout_id", "event_name", "event_timestamp", band.alias("cart_band")).distinct(), out_path, batch_id)
 
-    writer = facts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_event_job(spark, source, sink, checkpoint, **trigger)
 
 
 def checkout_monitor_view(spark: SparkSession, out_path: str) -> DataFrame:
@@ -182,7 +169,7 @@ def checkout_monitor_view(spark: SparkSession, out_path: str) -> DataFrame:
 def live_checkout_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly checkout starts, payment attempts and placed orders by cart band, from a
     stream over app_events."""
-    base = run_dir(spark, "live_checkout_monitor", data_dir)
+    base = run_dir(spark, "checkout_facts", data_dir)
     run_until_caught_up(start_checkout_monitor(spark, table_glob(data_dir, "app_events"), f"{base}/facts",
                                                f"{base}/checkpoint"))
     return checkout_monitor_view(spark, f"{base}/facts")

@@ -165,3 +165,44 @@ def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
     assert sorted(r["order_id"] for r in sla.alerts_view(spark, out).collect()) == [1, 3]
     breaches = {r["order_id"]: r for r in sla.breaches_view(spark, out).collect()}
     assert set(breaches) == {1, 3, 4} and breaches[1]["final_at"] is None
+
+
+def event(data_root, changes):
+    """One of the odd tables' events with other values in some columns."""
+    row = pq.read_table(os.path.join(data_root, "odd", "app_events.parquet")).slice(0, 1).to_pylist()[0]
+    return {**row, **changes}
+
+
+def test_an_event_that_is_30_days_late_counts_once(spark, data_root, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(data_root, "odd", "app_events.parquet"))
+    start, inbox = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc), os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+
+    def deliver(name, rows):
+        pq.write_table(pa.Table.from_pylist([event(data_root, {"event_id": i, "user_id": u, "event_name": "home_view", "event_timestamp": start + dt.timedelta(days=d)})
+                                             for i, u, d in rows], schema), os.path.join(inbox, name))
+
+    def run():
+        events.start_event_dedup(spark, inbox, f"{scratch_dir}/table", f"{scratch_dir}/a", max_files_per_trigger=1).awaitTermination()
+        events.start_live_event_counts(spark, inbox, f"{scratch_dir}/counts", f"{scratch_dir}/b", max_files_per_trigger=1).awaitTermination()
+        return (sorted(r.event_id for r in events.event_log(spark, f"{scratch_dir}/table").read().collect()),
+                {(r.window_start.day, r.events, r.users) for r in events.live_counts_view(spark, f"{scratch_dir}/counts").collect()})
+
+    deliver("1.parquet", [(1, 7, 0), (2, 7, 30)])
+    deliver("2.parquet", [(3, 7, 30), (4, 8, 0), (4, 8, 0), (1, 7, 0)])  # 4 is late, 1 a late copy
+    assert run() == ([1, 2, 3, 4], {(1, 2, 2), (31, 2, 1)})
+    deliver("3.parquet", [(4, 8, 0), (5, 8, 0), (2, 7, 30)])  # after a restart
+    assert run() == ([1, 2, 3, 4, 5], {(1, 3, 2), (31, 2, 1)})
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch_dir):
+    from cartpulse.streaming.common import DailyLog
+    log = DailyLog(spark, os.path.join(scratch_dir, "log"), "id int, at timestamp", "at")
+    batches = [spark.sql(f"SELECT id, timestamp'2026-03-0{d} 10:00:00' AS at FROM VALUES {v} t(id)") for d, v in ((1, "(1), (2), (2)"), (1, "(2), (3)"))]
+    for number in (0, 1, 1, 0, 1):
+        log.append(log.new_rows(batches[number], number, ["id"]), number)
+    assert sorted(r.id for r in log.read().collect()) == [1, 2, 3]
+    assert [r.id for r in log.read(1).collect()] == [3]
