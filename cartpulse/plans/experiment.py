@@ -8,12 +8,13 @@ rows, so nothing is collected to the driver.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from cartpulse.functions.columns import between_days, count_when, ratio, share_when, two_sided_p
+from cartpulse.functions.columns import between_days, count_when, json_field, ratio, share_when, two_sided_p
 from cartpulse.operators.outcomes import order_firsts
 from cartpulse.operators.shape import conform
 from cartpulse.session import job_dir
@@ -33,15 +34,22 @@ def first_order_conversion(assignments: DataFrame, orders: DataFrame, days: int
             .withColumn("converted", F.coalesce(between_days("first_order_at", "assigned_at", days), F.lit(False))))
 
 
-def any_order_conversion(assignments: DataFrame, orders: DataFrame, days: int = 7) -> DataFrame:
-    """Assignments with ``converted``: any order placed in ``[assigned_at, assigned_at + days]``.
+def orders_after_assignment(assignments: DataFrame, orders: DataFrame, days: int) -> DataFrame:
+    """Each assignment with each order that its user placed in ``[assigned_at, assigned_at + days]``.
 
-    A semi join with the window in its condition keeps each assignment once,
-    however many orders its user has.
+    Both sides meet on user and calendar day, so that the orders of one very active user spread over many tasks.
     """
-    a, o = assignments.alias("a"), orders.select("user_id", "order_placed_at").alias("o")
-    cond = (F.col("a.user_id") == F.col("o.user_id")) & between_days("o.order_placed_at", "a.assigned_at", days)
-    hit = a.join(o, cond, "left_semi").select("assignment_id").withColumn("converted", F.lit(True))
+    last = F.to_date(F.col("assigned_at") + F.make_interval(days=F.lit(days)))
+    spread = assignments.withColumn("day", F.explode(F.sequence(F.to_date("assigned_at"), last)))
+    return (spread.join(orders.withColumn("day", F.to_date("order_placed_at")), ["user_id", "day"])
+                  .where(between_days("order_placed_at", "assigned_at", days)).drop("day"))
+
+
+def any_order_conversion(assignments: DataFrame, orders: DataFrame, days: int = 7) -> DataFrame:
+    """Assignments with ``converted``: any order placed in ``[assigned_at, assigned_at + days]``."""
+    keys = assignments.select("assignment_id", "user_id", "assigned_at")
+    hit = (orders_after_assignment(keys, orders.select("user_id", "order_placed_at"), days)
+           .select("assignment_id").distinct().withColumn("converted", F.lit(True)))
     return (assignments.join(hit, "assignment_id", "left")
             .withColumn("converted", F.coalesce(F.col("converted"), F.lit(False))))
 
@@ -219,7 +227,7 @@ def write_assignments(assignments: DataFrame, path: str) -> None:
 def exposure_firsts(events: DataFrame) -> DataFrame:
     """Earliest exposure event per (user_id, experiment_id read from the JSON properties)."""
     ev = events.where(F.col("event_name") == "experiment_exposure")
-    exp = F.try_variant_get(F.try_parse_json(F.col("event_properties")), "$.experiment_id", "string")
+    exp = json_field("event_properties", "experiment_id")
     return (ev.select("user_id", "event_timestamp", exp.alias("experiment_id"))
               .where(F.col("experiment_id").isNotNull())
               .groupBy("user_id", "experiment_id").agg(F.min("event_timestamp").alias("derived_exposed_at")))
@@ -268,7 +276,7 @@ def experiment_guardrails(spark: SparkSession, data_dir: str, days: int = 7) ->
     t = Tables(spark, data_dir)
     a = t.assignments.select("experiment_id", "variant", "user_id", "assigned_at")
     o = t.shop_orders.select("user_id", "order_placed_at", "final_status", "order_value", "refund_amount")
-    win = a.join(o, "user_id").where(between_days("order_placed_at", "assigned_at", days))
+    win = orders_after_assignment(a, o, days)
     delivered = F.col("final_status") == "delivered"
     per = win.groupBy("experiment_id", "variant").agg(
         F.count(F.lit(1)).alias("orders"), share_when(~delivered | F.col("final_status").isNull())
@@ -324,34 +332,26 @@ FROM c GROUP BY 1, 2, 3
 """
 
 
-def poisson1_weight(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) at a uniform ``u`` in [0, 1)."""
-    # P(K <= k) of a Poisson(1) variable for k = 0..9; the tail beyond is below 1e-7.
-    cdf = [math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(10)]
-    expr = None
-    for k, p in enumerate(cdf):
-        expr = F.when(u < F.lit(p), F.lit(k)) if expr is None else expr.when(u < F.lit(p), F.lit(k))
-    return expr.otherwise(F.lit(len(cdf)))
+@F.arrow_udf(LongType())
+def poisson(seed: pa.Array, mean: pa.Array) -> pa.Array:
+    """A Poisson variable for each mean, drawn from a generator of its own seed."""
+    return pa.array([int(np.random.default_rng(s & (1 << 64) - 1).poisson(m)) for s, m in zip(seed.to_pylist(), mean.to_pylist())], pa.int64())
 
 
 def bootstrap_lift_interval(spark: SparkSession, data_dir: str, replicates: int = 400, seed: int = 7,
                             days: int = 7, level: float = 0.95) -> DataFrame:
     """Poisson-bootstrap interval of treatment minus control first-order conversion.
 
-    Every assignment gets an independent Poisson(1) weight per replicate, drawn
-    from a hash of (seed, replicate, assignment_id), so the result is
-    reproducible and independent of partitioning. Replicates are generated
-    inside each task and summed with partial aggregation: the shuffle carries
-    one row per (experiment, replicate, variant) and task, never one row per
-    user and replicate. The normal-approximation interval is reported beside it.
+    In a replicate every assignment has a Poisson(1) weight. Only sums of weights matter, and those of n assignments
+    are Poisson(n), so one number is drawn for each replicate, arm and outcome, whatever the number of users. Seeds are
+    hashes of what a number stands for, so reruns agree. The normal-approximation interval is reported beside it.
     """
     t = Tables(spark, data_dir)
     df = first_order_conversion(t.assignments, t.shop_orders, days).select(
-        "experiment_id", "variant", "assignment_id", F.col("converted").cast("int").alias("c"))
-    reps = df.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("replicate"), F.col("assignment_id"))) % F.lit(1 << 52)) \
-        .cast("double") / F.lit(float(1 << 52))
-    reps = reps.withColumn("w", poisson1_weight(u))
+        "experiment_id", "variant", F.col("converted").cast("int").alias("c"))
+    cells = df.groupBy("experiment_id", "variant", "c").agg(F.count(F.lit(1)).alias("n"))
+    reps = cells.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    reps = reps.withColumn("w", poisson(F.xxhash64(F.lit(seed), "replicate", "experiment_id", "variant", "c"), F.col("n").cast("double")))
     sums = reps.groupBy("experiment_id", "replicate").agg(
         F.sum(F.when(F.col("variant") == "control", F.col("w"))).alias("wa"),
         F.sum(F.when(F.col("variant") == "control", F.col("w") * F.col("c"))).alias("ca"),

@@ -120,6 +120,16 @@ def multiset_overlap(loaded: DataFrame, source: DataFrame) -> DataFrame:
 SAMPLE_ROWS = {name: 100 for name in TABLE_NAMES} | {"stores": 20, "products": 20}
 
 
+def smallest_keys(rows: DataFrame, key: str, n: int) -> list:
+    """The ``n`` smallest distinct values of ``key``. Every task returns its first few rows, so nothing is shuffled."""
+    take = 2 * n
+    while True:
+        first = [r[0] for r in rows.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(take).collect()]
+        if len(set(first)) >= n or len(first) < take:
+            return sorted(set(first))[:n]
+        take *= 4
+
+
 def sample_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a CSV sample of every table (the rows with the smallest keys; repeated
     event rows once) and report rows written and the key bounds of each sample.
@@ -132,8 +142,9 @@ def sample_extract(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for table in TABLE_NAMES:
         key = key_of(table)
         src = read_table(spark, data_dir, table)
-        if table == "app_events":
-            src = src.dropDuplicates()
+        if table == "app_events":  # repeated rows count once, and only the sample's own rows are compared
+            keys = smallest_keys(src, key, SAMPLE_ROWS[table])
+            src = src.where(F.col(key) <= keys[-1]).dropDuplicates() if keys else src
         sample = src.orderBy(F.col(key).asc_nulls_last(), *[F.col(c) for c in src.columns[1:]]) \
             .limit(SAMPLE_ROWS[table])
         write_csv(sample.coalesce(1), table, f"{out_dir}/{table}")

@@ -14,7 +14,7 @@ from cartpulse.sources.tables import TABLE_NAMES, table_path
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in (*TABLE_NAMES, "release_calendar"):
+    for name in (*TABLE_NAMES, "release_calendar", "catalogue"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     return con
 

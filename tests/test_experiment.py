@@ -1,7 +1,10 @@
 """Statistics of the experiment reports against closed-form values computed in Python."""
 
+import datetime as dt
 import math
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +138,25 @@ def test_assignment_table_is_written(spark, sf0001):
     rows = experiment.experiment_assignment(spark, sf0001)
     stored = spark.read.parquet(job_dir(spark, "assignments", sf0001)).select(*rows.columns)
     assert stored.count() > 0 and stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
+
+
+def test_orders_within_a_window_for_a_very_active_user(spark):
+    rng = random.Random(3)
+    start = dt.datetime(2026, 7, 1)
+    rows = [(i, i % 40, start + dt.timedelta(hours=rng.uniform(0, 900))) for i in range(80)]
+    orders = [(0 if rng.random() < 0.4 else rng.randrange(60), start + dt.timedelta(hours=rng.uniform(-100, 1200))) for _ in range(300)]
+    orders += [(rows[5][1], rows[5][2]), (rows[6][1], rows[6][2] + dt.timedelta(days=7))]
+    a = spark.createDataFrame(rows, "assignment_id int, user_id int, assigned_at timestamp")
+    o = spark.createDataFrame(orders, "user_id int, order_placed_at timestamp")
+    got = Counter(r.assignment_id for r in experiment.orders_after_assignment(a, o, 7).collect())
+    want = Counter(i for i, u, at in rows for v, placed in orders if u == v and at <= placed <= at + dt.timedelta(days=7))
+    assert got == want
+    assert {r.assignment_id for r in experiment.any_order_conversion(a, o).where("converted").collect()} == set(want)
+
+
+def test_exposures_are_read_from_whole_json_objects_only(spark):
+    # Made-up properties: sound, with a repeated name, with trailing text, cut off, and no object.
+    texts = ['{"experiment_id":"x"}', '{"a":1,"a":2,"experiment_id":"x"}', '{"experiment_id":"x"} trailing', '{"experiment_id":"x"', '"x"', None]
+    rows = spark.createDataFrame([(i, "experiment_exposure", dt.datetime(2026, 7, 1), t) for i, t in enumerate(texts)],
+                                 "user_id int, event_name string, event_timestamp timestamp, event_properties string")
+    assert sorted((r.user_id, r.experiment_id) for r in experiment.exposure_firsts(rows).collect()) == [(0, "x"), (1, "x")]
