@@ -27,6 +27,8 @@ from cartpulse.llm.hashing import all_shingles, chunks, mixed, shingle_sets
 TILE = 512
 #: Shingles of a tile that are compared at a time.
 COLUMNS = 8192
+#: Bytes of text that a task hashes at a time; what it holds is many times that.
+CHUNK = 1 << 18
 #: 64-bit words of the table that marks the texts to compare: 16 bits a text, but 16 MB at most.
 MOST_WORDS = 2 ** 21
 
@@ -47,7 +49,7 @@ def signatures(docs: DataFrame, trees: int, length: int, shingle: int) -> DataFr
     multipliers = mixed(np.arange(1, trees * length + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK):
             hashes, owner = all_shingles(batch.column("text"), shingle)
             full, first = np.unique(owner, return_index=True)
             prefixes = np.zeros((len(full), trees), np.uint64)
