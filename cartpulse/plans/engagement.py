@@ -162,21 +162,18 @@ FROM l GROUP BY 1
 """
 
 
-def sessionize_events(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                      bucket_seconds: int = 3600) -> DataFrame:
-    """Derive activity sessions from events: a new session starts after more than
+def with_session_number(events: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+    """Events (one row each) with ``g``, the number of their user's activity session: a new one starts after more than
     ``gap_minutes`` without an event of the same user.
 
     The sort that finds gaps runs per ``(user, time bucket)``, so even a user
     with a third of all events is spread over many tasks. Sessions that cross
     a bucket edge are then stitched with one running count over the per-bucket
     summaries (one row per active user-bucket), and every event is mapped to
-    its stitched session to count distinct recorded app sessions exactly.
+    its stitched session.
     """
-    t = Tables(spark, data_dir)
     gap_us = gap_minutes * 60 * 1_000_000
-    ev = (t.app_events.select("event_id", "user_id", "session_id", "event_timestamp")
-          .dropDuplicates(["event_id"])
+    ev = (events
           .withColumn("us", F.unix_micros("event_timestamp"))
           .withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000))))
     w_local = Window.partitionBy("user_id", "bucket").orderBy("us", "event_id")
@@ -193,8 +190,15 @@ def sessionize_events(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                       .withColumn("before", F.coalesce(
                           F.sum("starts").over(w_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                       .select("user_id", "bucket", "merged", "before"))
-    ev = (ev.join(buckets, ["user_id", "bucket"])
-            .withColumn("g", F.col("before") + F.col("local") + F.lit(1) - F.col("merged")))
+    return (ev.join(buckets, ["user_id", "bucket"])
+              .withColumn("g", F.col("before") + F.col("local") + F.lit(1) - F.col("merged")))
+
+
+def sessionize_events(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions derived from events, with the number of recorded app sessions that each spans."""
+    t = Tables(spark, data_dir)
+    events = t.app_events.select("event_id", "user_id", "session_id", "event_timestamp").dropDuplicates(["event_id"])
+    ev = with_session_number(events, gap_minutes)
     sessions = ev.groupBy("user_id", "g").agg(
         F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"))

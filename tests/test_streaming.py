@@ -206,3 +206,12 @@ def test_a_replayed_batch_changes_nothing(spark, scratch_dir):
         log.append(log.new_rows(batches[number], number, ["id"]), number)
     assert sorted(r.id for r in log.read().collect()) == [1, 2, 3]
     assert [r.id for r in log.read(1).collect()] == [3]
+
+
+@pytest.mark.parametrize("order", ["ingested_at", "event_id"])
+def test_streamed_sessions_equal_one_pass(spark, data_root, scratch_dir, order):
+    from cartpulse.streaming import sessions
+    odd, inbox = os.path.join(data_root, "odd"), os.path.join(scratch_dir, "inbox")
+    split_by(os.path.join(odd, "app_events.parquet"), order, inbox, 3)
+    sessions.start_sessions(spark, inbox, f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1).awaitTermination()
+    assert_matches_sql(sessions.sessions_view(spark, f"{scratch_dir}/out"), odd, sessions.LIVE_SESSIONS_SQL)
