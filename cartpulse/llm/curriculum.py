@@ -125,20 +125,20 @@ def _few(plan: DataFrame, most: int = 10_000) -> bool:
 
 
 def training_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   **options) -> DataFrame:
+                   position_col: str = "position", **options) -> DataFrame:
     """The documents as training reads them: repeated or left out, range-sorted by position.
 
     Rows equal in id, text and source are used at the same moments. Keeps the columns of
-    ``docs`` and adds ``position``.
+    ``docs`` and adds ``position_col``, in place of a column that has this name already.
     """
     used = (mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
             .groupBy(F.col("row_key").alias("__mix_key")).agg(F.max("positions").alias("__positions"))
             .filter(F.size("__positions") > 0))
     return (docs.withColumn("__key", row_key(id_col, text_col, source_col))
                 .join(used, F.col("__key") == F.col("__mix_key"))
-                .withColumn("position", F.explode("__positions"))
+                .withColumn(position_col, F.explode("__positions"))
                 .drop("__key", "__mix_key", "__positions")
-                .sort("position", id_col))
+                .sort(position_col, id_col))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

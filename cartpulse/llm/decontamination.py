@@ -157,7 +157,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
 
 
 def decontaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that hold any window of a benchmark item."""
+    """``docs`` without the documents that hold any window of a benchmark item.
+
+    Null and empty texts stay, as do all documents where there are no items. Repeated rows stay or go together.
+    """
     bad = (contamination(docs, items, text_col=text_col, **options).filter(F.col("n_hit") > 0)
            .select(F.col("text_key").alias("__bad")).distinct())
     key = F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
