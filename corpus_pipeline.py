@@ -1,7 +1,8 @@
 """From a crawl of documents to token files: filter, de-duplicate, decontaminate, mix, encode.
 
 Each stage takes what the one before it kept, reread from the shared folder, and returns
-the columns of ``documents``; the last returns where each document lies in the token files.
+the columns of ``documents``, whatever they are; the last returns where each document lies in the token files.
+An empty table passes through all stages and gives no rows.
 """
 
 from __future__ import annotations
@@ -21,28 +22,37 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the labels' toxicity model doesn't reject."""
+    """Documents that the labels' toxicity model doesn't reject.
+
+    Null and empty texts hold none of its terms and get its base score. Repeated rows stay or go together.
+    """
     model = fit_toxicity(docs, table(spark, data_dir, "labels"))
     return docs.filter(model.score(F.col("text")) < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares most of its word shingles."""
+    """One document of each group that shares most of its word shingles, that with the smallest id.
+
+    Null texts and texts without words are like no other and stay. Of rows equal in id and text one stays.
+    """
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any word window of a benchmark item."""
+    """Documents without any word window of a benchmark item. Null and empty texts hold none and stay."""
     return decontaminated(docs, table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in training order, sources by weight: some are repeated, others left out."""
-    return training_order(docs).select(*docs.columns)
+    """Documents in training order, sources by weight: some are repeated, others left out.
+
+    Documents without words are left out, null sources count as one source, and equal rows are used equally often.
+    """
+    return training_order(docs, position_col="__position").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token files in the order in which the mix is stored."""
+    """Token files in the order in which the mix is stored. Null and empty texts have only the end id; every row is encoded."""
     stored = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return read_token_files(write_token_files(docs, tokenizer_file(), order_by=stored),
                             docs.schema["doc_id"].dataType.simpleString())
