@@ -1,8 +1,10 @@
 """Shared pieces of the Structured Streaming jobs: sources, idempotent batch sinks,
-and versioned tables merged one micro-batch at a time."""
+and keyed tables merged one micro-batch at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,37 +108,67 @@ class DailyLog:
         return self.spark.createDataFrame([], self.schema_ddl) if found is None else found.drop("day", "batch_id")
 
 
-class VersionedTable:
-    """A table rewritten once per micro-batch as folder ``v=<batch_id>``.
+class BucketTable:
+    """One row per key, kept up to date by micro-batches that rewrite only the hash buckets of their own keys.
+
+    Every bucket has two slots. A batch writes the unused slot of each bucket it touches, then a new index that says
+    which slots hold; until then readers see the table as it was. A slot is written again by the next batch but one
+    that touches its bucket, so the table takes at most twice its size, and a reader has until then to finish.
+    A batch that is replayed after its index was written is skipped; one that failed before starts afresh.
 
-    The new version is computed from the latest version *below* the batch id,
-    so replaying a batch after a restart recomputes the same version instead
-    of applying the batch twice. Readers take the highest version.
+    ``buckets`` is fixed for the life of a table. Choose it so that a bucket holds about 100 MB.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema_ddl: str):
-        self.spark, self.path, self.schema_ddl = spark, path.rstrip("/"), schema_ddl
-
-    def versions(self) -> list[int]:
-        """Versions present, from the file listing only (no job runs)."""
-        table = read_if_there(self.spark, self.path, self.schema_ddl)
-        found = set()
-        for f in table.inputFiles() if table is not None else []:
-            for part in f.split("/"):
-                if part.startswith("v=") and part[2:].isdigit():
-                    found.add(int(part[2:]))
-        return sorted(found)
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema_ddl)
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+    INDEX = "batch_id bigint, slots string, turn int"
+
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, key: str, buckets: int = 64):
+        self.spark, self.path, self.schema_ddl, self.key, self.buckets = spark, path.rstrip("/"), schema_ddl, key, buckets
+
+    def index(self) -> tuple[int, str, int]:
+        """The last batch merged (-1: none), the slot of each bucket (0, 1, or - for an empty bucket), and the index's own turn."""
+        found = read_if_there(self.spark, f"{self.path}/index", self.INDEX)
+        newest = None if found is None else found.orderBy(F.desc("batch_id")).first()  # of two rows
+        if newest is None:
+            return -1, "-" * self.buckets, 1
+        if len(newest["slots"]) != self.buckets:
+            raise ValueError(f"{self.path} has {len(newest['slots'])} buckets, not {self.buckets}")
+        return newest["batch_id"], newest["slots"], newest["turn"]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]  # at most as many as there are buckets
+
+    def _rows(self, slots: str, buckets: Iterable[int]) -> DataFrame:
+        folders = [f"{self.path}/rows/bucket={b}/slot={slots[b]}" for b in buckets if slots[b] != "-"]
+        return self.spark.read.schema(self.schema_ddl).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema_ddl)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last batch merged: all, or those with one of ``keys``, for which only their buckets are read."""
+        slots = self.index()[1]
+        if keys is None:
+            return self._rows(slots, range(self.buckets))
+        wanted = keys.select(F.col(self.key).alias("_wanted")).distinct()
+        return self._rows(slots, self._touched(keys)).join(wanted, F.col(self.key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of each bucket that ``changes`` touch by ``combine(stored, changes)``.
+
+        ``combine`` returns one row for each key of either side.
+        """
+        merged, slots, turn = self.index()
+        touched = self._touched(changes) if batch_id > merged else []
+        if not touched:
+            return
+        new = "".join(slot if b not in touched else "1" if slot == "0" else "0" for b, slot in enumerate(slots))
+        rows = combine(self._rows(slots, touched), changes).withColumn("bucket", self._bucket())
+        self._write(rows.withColumn("slot", F.substring(F.lit(new), F.col("bucket") + 1, F.lit(1))).repartition("bucket"),
+                    "rows", "bucket", "slot")
+        # Two indexes take turns, so that the older one is whole while the other is written.
+        self._write(self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(new).alias("slots"),
+                                               F.lit(1 - turn).alias("turn")), "index", "turn")
+
+    def _write(self, rows: DataFrame, folder: str, *parts: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+             .parquet(f"{self.path}/{folder}"))

@@ -1,32 +1,29 @@
 """Incremental upserts: current order status and user profiles, merged per micro-batch.
 
-Each micro-batch is reduced to one row per key and merged with the rows of the
-*touched* keys only; untouched keys are carried over with an anti join against
-the batch's keys, which adaptive execution broadcasts while batches are small,
-so the stored table is not reshuffled. Every merge is written as a new table
-version named after the batch id and computed from the version before it, so
-replaying a batch after a failure rewrites the same version (no double counts),
-and any split of the input into batches gives the same final table.
+Each micro-batch is reduced to one row per key and merged with the stored rows of the same hash buckets, so a small
+batch reads and writes a small share of the table. A replayed batch changes nothing, and any split of
+the input into batches gives the same final table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import norm_label
 from cartpulse.operators.shape import conform
-from cartpulse.streaming.common import VersionedTable, run_dir, run_until_caught_up, stream_table, table_glob
+from cartpulse.streaming.common import BucketTable, run_dir, run_until_caught_up, stream_table, table_glob
 
 TERMINAL_STATUSES = ("delivered", "cancelled")
 
 
-def _merge_touched(prev: DataFrame, batch_rows: DataFrame, key: str, combine) -> DataFrame:
-    """Carry untouched keys over; re-aggregate touched keys with ``combine``."""
-    keys = batch_rows.select(key).distinct()
-    untouched = prev.join(keys, key, "left_anti")
-    touched = prev.join(keys, key, "left_semi").unionByName(batch_rows)
-    return untouched.unionByName(combine(touched).select(*prev.columns))
+def merge_batch(table: BucketTable, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge one row per key of a micro-batch; ``combine`` reduces stored and new rows alike."""
+    changes = changes.persist()  # read once to find the buckets and once to merge
+    table.merge(changes, batch_id, lambda stored, new: combine(stored.unionByName(new)))
+    changes.unpersist()
 
 
 # ------------------------------------------------------------------------------ order status
@@ -52,9 +49,13 @@ def _combine_status(rows: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("event_ids")))).alias("event_ids"))
 
 
-def merge_status(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of transitions into the status state (idempotent, order-free)."""
-    return _merge_touched(prev, status_rows(batch), "order_id", _combine_status)
+def status_table(spark: SparkSession, path: str) -> BucketTable:
+    return BucketTable(spark, path, STATUS_STATE, "order_id")
+
+
+def merge_status(table: BucketTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch of transitions into the status table, in whatever order they come."""
+    merge_batch(table, status_rows(batch), batch_id, _combine_status)
 
 
 def status_view(state: DataFrame) -> DataFrame:
@@ -69,25 +70,20 @@ def status_view(state: DataFrame) -> DataFrame:
 
 def start_status_current(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Stream status transitions into the versioned current-status state."""
-    table = VersionedTable(spark, table_path, STATUS_STATE)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(table.latest_version(below=batch_id))
-        table.write(merge_status(prev, batch), batch_id)
-
+    """Stream status transitions into the current-status table."""
+    table = status_table(spark, table_path)
     stream = stream_table(spark, source, "order_status_log", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: merge_status(table, batch, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def order_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest status, merged from the status log as it arrives."""
-    base = run_dir(spark, "order_status_current", data_dir)
+    base = run_dir(spark, "order_status_table", data_dir)
     run_until_caught_up(start_status_current(spark, table_glob(data_dir, "order_status_log"), f"{base}/state",
                                              f"{base}/checkpoint"))
-    return status_view(VersionedTable(spark, f"{base}/state", STATUS_STATE).read())
+    return status_view(status_table(spark, f"{base}/state").read())
 
 
 ORDER_STATUS_CURRENT_SQL = """
@@ -151,9 +147,13 @@ def _combine_profile(rows: DataFrame) -> DataFrame:
         F.sum("sessions").cast("bigint").alias("sessions"), F.max("last_session_at").alias("last_session_at"))
 
 
-def merge_profiles(prev: DataFrame, facts: DataFrame) -> DataFrame:
-    """Merge a batch of profile facts into the profile state (sums add, extremes combine)."""
-    return _merge_touched(prev, _combine_profile(facts), "user_id", _combine_profile)
+def profile_table(spark: SparkSession, path: str) -> BucketTable:
+    return BucketTable(spark, path, PROFILE_STATE, "user_id")
+
+
+def merge_profiles(table: BucketTable, facts: DataFrame, batch_id: int) -> None:
+    """Merge a batch of profile facts into the profile table (sums add, extremes combine)."""
+    merge_batch(table, _combine_profile(facts), batch_id, _combine_profile)
 
 
 def profile_view(state: DataFrame) -> DataFrame:
@@ -167,18 +167,14 @@ def profile_view(state: DataFrame) -> DataFrame:
 
 def start_profile_upsert(spark: SparkSession, sources: dict[str, str], table_path: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Stream app_users, shop_orders and app_sessions files into the versioned profile state."""
-    table = VersionedTable(spark, table_path, PROFILE_STATE)
+    """Stream app_users, shop_orders and app_sessions files into the profile table."""
+    table = profile_table(spark, table_path)
     facts = profile_facts(
         users=stream_table(spark, sources["app_users"], "app_users", max_files_per_trigger),
         orders=stream_table(spark, sources["shop_orders"], "shop_orders", max_files_per_trigger),
         sessions=stream_table(spark, sources["app_sessions"], "app_sessions", max_files_per_trigger))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(table.latest_version(below=batch_id))
-        table.write(merge_profiles(prev, batch), batch_id)
-
-    writer = facts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = facts.writeStream.foreachBatch(lambda batch, batch_id: merge_profiles(table, batch, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -186,10 +182,10 @@ def start_profile_upsert(spark: SparkSession, sources: dict[str, str], table_pat
 def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user (acquisition, first orders, delivered value, sessions), merged
     incrementally from users, orders and sessions as they arrive."""
-    base = run_dir(spark, "user_profile_upsert", data_dir)
+    base = run_dir(spark, "user_profile_table", data_dir)
     sources = {t: table_glob(data_dir, t) for t in ("app_users", "shop_orders", "app_sessions")}
     run_until_caught_up(start_profile_upsert(spark, sources, f"{base}/state", f"{base}/checkpoint"))
-    return profile_view(VersionedTable(spark, f"{base}/state", PROFILE_STATE).read())
+    return profile_view(profile_table(spark, f"{base}/state").read())
 
 
 USER_PROFILE_UPSERT_SQL = """

@@ -5,6 +5,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartpulse.streaming import events
 
@@ -89,12 +90,13 @@ def test_status_current_any_split_and_replay(spark, data_root, scratch_dir):
     state, ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
     upserts.start_status_current(spark, os.path.join(scratch_dir, "log"), state, ck,
                                  max_files_per_trigger=1).awaitTermination()
-    table = upserts.VersionedTable(spark, state, upserts.STATUS_STATE)
-    assert len(table.versions()) == len(staged)
+    table = upserts.status_table(spark, state)
+    assert table.index()[0] == len(staged) - 1
     assert_matches_sql(upserts.status_view(table.read()), odd, upserts.ORDER_STATUS_CURRENT_SQL)
-    # Replaying a batch on top of the final state changes nothing.
-    replayed = upserts.merge_status(table.read(), spark.read.parquet(staged[1]))
-    assert_matches_sql(upserts.status_view(replayed), odd, upserts.ORDER_STATUS_CURRENT_SQL)
+    # Replaying a batch on top of the final state changes nothing, nor do the same rows in a new batch.
+    for batch_id in (1, len(staged)):
+        upserts.merge_status(table, spark.read.parquet(staged[1]), batch_id)
+        assert_matches_sql(upserts.status_view(table.read()), odd, upserts.ORDER_STATUS_CURRENT_SQL)
 
 
 def test_profile_upsert_any_split(spark, data_root, scratch_dir):
@@ -107,7 +109,7 @@ def test_profile_upsert_any_split(spark, data_root, scratch_dir):
         sources[table] = os.path.join(scratch_dir, table)
     state, ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
     upserts.start_profile_upsert(spark, sources, state, ck, max_files_per_trigger=1).awaitTermination()
-    view = upserts.profile_view(upserts.VersionedTable(spark, state, upserts.PROFILE_STATE).read())
+    view = upserts.profile_view(upserts.profile_table(spark, state).read())
     assert_matches_sql(view, odd, upserts.USER_PROFILE_UPSERT_SQL)
 
 
@@ -128,11 +130,42 @@ def test_sla_alerts_restart_equals_one_pass(spark, data_root, scratch_dir):
 
 
 def test_state_is_not_lost_when_a_listing_fails(spark, scratch_dir):
-    from cartpulse.streaming.common import VersionedTable
-    bad = VersionedTable(spark, "nosuchstore://folder/table", "id bigint")
+    from cartpulse.streaming.common import BucketTable
+    bad = BucketTable(spark, "nosuchstore://folder/table", "id bigint", "id")
     with pytest.raises(Exception, match="nosuchstore"):
-        bad.latest_version()
-    assert VersionedTable(spark, os.path.join(scratch_dir, "none"), "id bigint").latest_version() is None
+        bad.index()
+    assert BucketTable(spark, os.path.join(scratch_dir, "none"), "id bigint", "id").index()[0] == -1
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
+    from cartpulse.streaming.common import BucketTable
+    table = BucketTable(spark, os.path.join(scratch_dir, "table"), "id bigint, n bigint", "id", buckets=16)
+
+    def merge(rows, batch_id, fail=False):
+        def combine(stored, new):
+            if fail:
+                new = new.selectExpr("id", "raise_error('lost')::bigint AS n")
+            return stored.unionByName(new).groupBy("id").agg(F.sum("n").alias("n"))
+        table.merge(spark.createDataFrame(rows, "id bigint, n bigint"), batch_id, combine)
+
+    def files():
+        return {os.path.join(folder, f) for folder, _, names in os.walk(os.path.join(scratch_dir, "table", "rows")) for f in names if f.endswith(".parquet")}
+
+    merge([(i, 1) for i in range(500)] + [(None, 1)], 0)
+    first = files()
+    assert len(first) == 16
+    merge([(7, 10)], 1)
+    assert first < files() and len(files()) == 17  # one bucket was written, the rest left alone
+    merge([(7, 10)], 1)  # replayed
+    with pytest.raises(Exception, match="lost"):
+        merge([(7, 100)], 2, fail=True)
+    expected = {**{i: 1 for i in range(500)}, None: 1, 7: 11}
+    assert {r.id: r.n for r in table.read().collect()} == expected
+    merge([(7, 100), (600, 1)], 2)
+    assert {r.id: r.n for r in table.read().collect()} == {**expected, 7: 111, 600: 1}
+    assert {r.id: r.n for r in table.read(spark.createDataFrame([(7,), (None,), (999,)], "id bigint")).collect()} == {7: 111, None: 1}
+    with pytest.raises(ValueError, match="16 buckets"):
+        BucketTable(spark, table.path, table.schema_ddl, "id", buckets=32).read()
 
 
 def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
@@ -160,7 +193,8 @@ def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
     # Later traffic moves event time past the deadlines of orders 1 and 3; each alerts exactly once.
     pq.write_table(log([(4, 3, "placed", 120), (5, 1, "placed", 0)]), os.path.join(src, "b.parquet"))
     sla.start_sla_alerts(spark, src, out, ck).awaitTermination()
-    pq.write_table(log([(6, 4, "placed", 240)]), os.path.join(src, "c.parquet"))
+    # A copy of an old transition doesn't raise its alert again.
+    pq.write_table(log([(6, 4, "placed", 240), (4, 3, "placed", 120), (1, 1, "placed", 0)]), os.path.join(src, "c.parquet"))
     sla.start_sla_alerts(spark, src, out, ck).awaitTermination()
     assert sorted(r["order_id"] for r in sla.alerts_view(spark, out).collect()) == [1, 3]
     breaches = {r["order_id"]: r for r in sla.breaches_view(spark, out).collect()}
