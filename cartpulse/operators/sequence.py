@@ -36,3 +36,17 @@ def ordinal_by_day(df: DataFrame, key: str, time: str, tie_breaker: str, name: s
     return (inside.join(days, F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_on")))
                   .withColumn(name, (F.col("_before") + F.col("_inside")).cast("int"))
                   .drop("_day", "_inside", "_key", "_on", "_before"))
+
+
+def running_total(df: DataFrame, key: str, time: str, value: str, name: str = "total") -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over the rows of the same ``key`` up to this row's ``time``, equal times included.
+
+    Each key is summed up hour by hour, so that a hot key is spread over its hours.
+    """
+    rows = df.withColumn("_hour", F.date_trunc("hour", time))
+    inside = rows.withColumn("_inside", F.sum(value).over(Window.partitionBy(key, "_hour").orderBy(time)))
+    earlier = Window.partitionBy("_key").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy(F.col(key).alias("_key"), F.col("_hour").alias("_on")).agg(F.sum(value).alias("_sum"))
+                 .select("_key", "_on", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    return (inside.join(hours, F.col(key).eqNullSafe(F.col("_key")) & F.col("_hour").eqNullSafe(F.col("_on")))
+                  .withColumn(name, F.col("_before") + F.col("_inside")).drop("_hour", "_inside", "_key", "_on", "_before"))

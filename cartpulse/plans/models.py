@@ -9,12 +9,15 @@ a model never sees the period it is judged on.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import FEE_CHANGE_AT, band_left, between_days, norm_label, plus_days, ts_lit
@@ -174,3 +177,49 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str, holdout_from
     out = scored.select("user_id", "split", F.col("score").alias("propensity"),
                         (F.col("label") > 0).alias("converted_7d"))
     return conform(out, "user_id bigint, split string, propensity double, converted_7d boolean")
+
+
+# ------------------------------------------------------------------------ customer value
+
+VALUE_FEATURES = ["recency", "recency_squared", "new_user", "sessions_28d", "sessions_7d", "orders_28d", "orders_84d", "value_28d", "value_84d"]
+
+
+def value_features(t: Tables, at: str) -> DataFrame:
+    """Every user first seen before ``at``, with features from sessions started and orders placed before then."""
+    now = ts_lit(at)
+
+    def within(time: str, days: int) -> Column:
+        return F.col(time) >= plus_days(now, -days)
+
+    sessions = t.app_sessions.filter(F.col("session_started_at") < now).groupBy("user_id").agg(
+        F.max("session_started_at").alias("last_session_at"),
+        *[F.count(F.when(within("session_started_at", d), 1)).alias(f"sessions_{d}d") for d in (7, 28)])
+    orders = t.shop_orders.filter(F.col("order_placed_at") < now).groupBy("user_id").agg(
+        *[F.count(F.when(within("order_placed_at", d), 1)).alias(f"orders_{d}d") for d in (28, 84)],
+        *[F.sum(F.when(within("order_placed_at", d), F.col("order_value"))).cast("double").alias(f"value_{d}d") for d in (28, 84)])
+    users = t.app_users.filter(F.col("first_seen_at") < now).select("user_id", "first_seen_at")
+    # Weeks since the last session count less and less; who never had one is as good as gone.
+    recency = F.coalesce(F.exp(-(F.unix_seconds(now) - F.unix_seconds("last_session_at")) / (14 * 86400.0)), F.lit(0.0))
+    out = (users.join(sessions, "user_id", "left").join(orders, "user_id", "left").withColumn("recency", recency)
+                .withColumn("recency_squared", F.col("recency") * F.col("recency"))
+                .withColumn("new_user", within("first_seen_at", 28).cast("double")))
+    counts = VALUE_FEATURES[3:]
+    return out.select("user_id", *VALUE_FEATURES[:3], *[F.log1p(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in counts])
+
+
+def value_between(orders: DataFrame, start: Column, days: int) -> DataFrame:
+    """Delivered value per user of the orders placed in ``[start, start + days)``."""
+    placed = F.col("order_placed_at")
+    return (orders.filter((F.col("final_status") == "delivered") & (placed >= start) & (placed < plus_days(start, days)))
+                  .groupBy("user_id").agg(F.sum("order_value").cast("double").alias("actual_value")))
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, at: str = "2026-07-01 00:00:00", days: int = 28) -> DataFrame:
+    """Expected spending of every user in the ``days`` from ``at`` on, learned from what users spent in the same span just before."""
+    t = Tables(spark, data_dir)
+    earlier = str(datetime.fromisoformat(at) - timedelta(days=days))
+    seen = value_features(t, earlier).join(value_between(t.shop_orders, ts_lit(earlier), days), "user_id", "left").fillna(0.0, ["actual_value"])
+    regression = LinearRegression(labelCol="actual_value", regParam=0.1, elasticNetParam=0.0)
+    model = fit_on(Pipeline(stages=[VectorAssembler(inputCols=VALUE_FEATURES, outputCol="features"), regression]), seen).stages[-1]
+    value = sum((F.col(c) * float(w) for c, w in zip(VALUE_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return conform(value_features(t, at).withColumn("expected_value", F.greatest(value, F.lit(0.0))), "user_id bigint, expected_value double")

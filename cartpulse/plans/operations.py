@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartpulse.functions.columns import FEE_CHANGE_AT, count_when, norm_label, ratio, ts_lit, two_sided_p, utc_date
-from cartpulse.operators.sequence import ordinal_by_day
+from cartpulse.functions.columns import FEE_CHANGE_AT, count_when, norm_label, ratio, seconds_between, ts_lit, two_sided_p, utc_date
+from cartpulse.operators.sequence import ordinal_by_day, running_total
 from cartpulse.operators.shape import conform
 from cartpulse.session import job_dir
 from cartpulse.sources.tables import Tables, table_path
@@ -58,9 +58,10 @@ def session_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out = conform(out, "session_id bigint, user_id bigint, session_date date, session_number bigint, acquisition_channel string, "
                        "searches bigint, zero_result_searches bigint, product_views bigint, cart_adds bigint, checkouts bigint, "
                        "payment_attempts bigint, orders bigint, delivered_value decimal(22,2)")
+    path = job_dir(spark, "session-facts", data_dir)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("session_date")
-        .parquet(job_dir(spark, "session-facts", data_dir)))
-    return out
+        .parquet(path))
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 SESSION_FACT_BUILD_SQL = """
@@ -266,3 +267,46 @@ def store_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2026
     out = (coming.join(stores, "store_id", "left").withColumn("weekday", F.weekday("day")).join(weekdays, "weekday", "left")
                  .withColumn("expected_orders", F.coalesce(F.col("mean") * F.col("factor"), F.lit(0.0))))
     return conform(out, "store_id bigint, day date, expected_orders double")
+
+
+# --------------------------------------------------------------------------- store capacity
+
+def store_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery time and lateness by the number of orders a store has in hand when it takes another one.
+
+    An order is in hand from its placement until it is delivered or cancelled. The load at each moment is a running
+    total of orders taken and finished, so no order is compared with the others of its store.
+    """
+    t = Tables(spark, data_dir)
+    orders = t.shop_orders.select("order_id", "checkout_id", "store_id", "order_placed_at", "final_status", "delivered_at",
+                                  F.coalesce("delivered_at", "cancelled_at").alias("done_at"))
+    orders = orders.withColumn("counted", F.coalesce(F.col("done_at") > F.col("order_placed_at"), F.lit(False)).cast("int"))
+    steps = orders.select("store_id", F.inline(F.array(
+        F.struct(F.col("order_placed_at").alias("at"), F.col("counted").alias("step")),
+        F.struct(F.when(F.col("counted") == 1, F.col("done_at")).alias("at"), (-F.col("counted")).alias("step"))))).filter("at IS NOT NULL")
+    load = running_total(steps.groupBy("store_id", "at").agg(F.sum("step").alias("step")), "store_id", "at", "step", "load")
+    load = load.select("store_id", F.col("at").alias("order_placed_at"), "load")
+    delivered = (F.col("final_status") == "delivered") & F.col("delivered_at").isNotNull()
+    minutes = F.when(delivered, seconds_between("delivered_at", "order_placed_at") / 60.0)
+    out = (orders.join(load, ["store_id", "order_placed_at"])
+                 .join(t.checkouts.select("checkout_id", "estimated_delivery_minutes"), "checkout_id", "left")
+                 .withColumn("open_orders", F.col("load") + 1 - F.col("counted")).groupBy("store_id", "open_orders").agg(
+                     F.count(F.lit(1)).alias("orders"), count_when(delivered).alias("delivered_orders"),
+                     F.avg(minutes).alias("avg_delivery_minutes"),
+                     F.avg((minutes > F.col("estimated_delivery_minutes")).cast("double")).alias("late_rate")))
+    return conform(out, "store_id bigint, open_orders bigint, orders bigint, delivered_orders bigint, avg_delivery_minutes double, "
+                        "late_rate double")
+
+
+STORE_ORDER_LOAD_SQL = """
+WITH o AS (SELECT *, coalesce(delivered_at, cancelled_at) AS done_at FROM shop_orders),
+l AS (SELECT o.order_id, 1 + count(h.order_id) AS open_orders
+      FROM o LEFT JOIN o h ON h.store_id = o.store_id AND h.order_id <> o.order_id AND h.order_placed_at <= o.order_placed_at
+                          AND h.done_at > o.order_placed_at GROUP BY 1),
+d AS (SELECT o.store_id, l.open_orders, estimated_delivery_minutes AS eta,
+             CASE WHEN final_status = 'delivered' THEN (epoch_us(delivered_at) - epoch_us(order_placed_at)) / 60000000.0 END AS minutes
+      FROM o JOIN l USING (order_id) LEFT JOIN checkouts c ON c.checkout_id = o.checkout_id)
+SELECT store_id, open_orders, count(*) AS orders, count(minutes) AS delivered_orders, avg(minutes) AS avg_delivery_minutes,
+       avg((minutes > eta)::INT) AS late_rate
+FROM d GROUP BY 1, 2
+"""

@@ -228,8 +228,9 @@ def payment_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     out = conform(sides.withColumn("issue", issue).filter(F.col("issue").isNotNull()),
                   "checkout_id bigint, issue string, successful_attempts bigint, paid_amount decimal(22,2), orders bigint, "
                   "order_value decimal(22,2), difference decimal(23,2)")
-    out.write.mode("overwrite").parquet(job_dir(spark, "payment-issues", data_dir))
-    return out
+    path = job_dir(spark, "payment-issues", data_dir)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 PAYMENT_ORDER_RECONCILIATION_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from cartpulse.functions.columns import (
     FEE_CHANGE_AT, band_left, band_right, count_when, norm_label, period_label, ratio, share_when, ts_lit,
-    week_start,
+    two_sided_p, week_start,
 )
 from cartpulse.operators.outcomes import delivered_conversion
 from cartpulse.operators.shape import conform
@@ -356,3 +356,95 @@ SELECT checkout_id, d AS expected_delivery_fee, h AS expected_handling_fee,
        abs(total_payable - greatest(0, subtotal + d + h - discount_amount)) <= 0.01 AS total_ok
 FROM e
 """
+
+
+SEGMENT_ATTRIBUTES = ["acquisition_channel", "initial_platform", "initial_city", "device_tier"]
+
+
+def conversion_drop_segments(spark: SparkSession, data_dir: str, min_users: int = 50) -> DataFrame:
+    """Change of seven-day conversion after the fee rise in every segment of channel, platform, city and device tier.
+
+    With so many segments some seem to change by chance, so ``adjusted_p`` bounds the share of such chance finds
+    (Benjamini-Hochberg). Users are counted per full combination before these are rolled up to segments.
+    """
+    t = Tables(spark, data_dir)
+    users = delivered_conversion(t.app_users, t.shop_orders).withColumns(
+        {c: F.coalesce(norm_label(c), F.lit("unknown")) for c in SEGMENT_ATTRIBUTES})
+    post = F.coalesce(F.col("first_seen_at") >= ts_lit(FEE_CHANGE_AT), F.lit(True))
+    sums = {"pre_users": ~post, "post_users": post, "pre_converted": ~post & F.col("converted"), "post_converted": post & F.col("converted")}
+    cells = users.groupBy(*SEGMENT_ATTRIBUTES).agg(*[count_when(c).alias(n) for n, c in sums.items()])
+    segments = (cells.cube(*SEGMENT_ATTRIBUTES).agg(*[F.sum(n).alias(n) for n in sums])
+                     .filter((F.col("pre_users") + F.col("post_users") >= min_users) & (F.col("pre_users") > 0) & (F.col("post_users") > 0))
+                     .withColumns({f"{p}_conversion": ratio(f"{p}_converted", f"{p}_users") for p in ("pre", "post")})
+                     .withColumn("change", F.col("post_conversion") - F.col("pre_conversion"))
+                     .withColumn("p", ratio(F.col("pre_converted") + F.col("post_converted"), F.col("pre_users") + F.col("post_users"))))
+    error = F.sqrt(F.col("p") * (1 - F.col("p")) * (1 / F.col("pre_users") + 1 / F.col("post_users")))
+    tested = segments.withColumn("p_value", F.when(F.col("p").isin(0.0, 1.0), F.lit(1.0)).otherwise(two_sided_p(F.col("change") / error)))
+    # One window over all segments: their number depends on the labels in use, not on the users.
+    rising = Window.orderBy("p_value")
+    limit = F.col("p_value") * F.count(F.lit(1)).over(Window.partitionBy()) / F.count(F.lit(1)).over(rising)
+    out = tested.withColumn("limit", limit).withColumn(
+        "adjusted_p", F.min("limit").over(rising.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+    return conform(out, "acquisition_channel string, initial_platform string, initial_city string, device_tier string, "
+                        "pre_users bigint, post_users bigint, pre_conversion double, post_conversion double, change double, "
+                        "p_value double, adjusted_p double")
+
+
+# The segments and their rates; the p-values need the normal distribution, which SQL lacks.
+CONVERSION_DROP_RATES_SQL = f"""
+WITH f AS (SELECT user_id, min(delivered_at) AS first_at FROM shop_orders WHERE final_status = 'delivered' GROUP BY 1),
+u AS (SELECT {", ".join(f"coalesce(lower(trim({c})), 'unknown') AS {c}" for c in SEGMENT_ATTRIBUTES)},
+             first_seen_at < TIMESTAMPTZ '{FEE_CHANGE_AT}+00' AS pre,
+             coalesce(first_at BETWEEN first_seen_at AND first_seen_at + INTERVAL 7 DAY, false)::INT AS converted
+      FROM app_users LEFT JOIN f USING (user_id))
+SELECT {", ".join(SEGMENT_ATTRIBUTES)}, count(*) FILTER (WHERE pre) AS pre_users, count(*) FILTER (WHERE NOT pre) AS post_users,
+       avg(converted) FILTER (WHERE pre) AS pre_conversion, avg(converted) FILTER (WHERE NOT pre) AS post_conversion
+FROM u GROUP BY CUBE ({", ".join(SEGMENT_ATTRIBUTES)})
+HAVING count(*) >= 50 AND count(*) FILTER (WHERE pre) > 0 AND count(*) FILTER (WHERE NOT pre) > 0
+"""
+
+
+def fee_waiver_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far completion must rise for a handling-fee waiver on first orders below 399 to pay for itself.
+
+    Waiving costs the fee on every delivered order, so completion times (margin - fee) must reach today's completion times margin.
+    """
+    t = Tables(spark, data_dir)
+    started = F.col("checkout_started_at")
+    first = t.shop_orders.groupBy("user_id").agg(F.min("order_placed_at").alias("first_order_at"))
+    new = (t.checkouts.filter(F.col("subtotal") < 399).select("checkout_id", "user_id", "checkout_started_at", band_left("subtotal").alias("cart_band"))
+            .join(first, "user_id", "left").filter(F.col("first_order_at").isNull() | (F.col("first_order_at") >= started)))
+    costs = t.order_lines.groupBy("order_id").agg(F.sum(F.col("unit_cost") * F.col("quantity")).alias("goods"))
+    margin = (F.col("order_value") - F.col("refund_amount") - F.col("fulfillment_cost") - F.col("payment_processing_cost")
+              - F.coalesce("goods", F.lit(0)))
+    delivered = (t.shop_orders.filter(F.col("final_status") == "delivered").join(costs, "order_id", "left")
+                  .select("checkout_id", F.col("handling_fee").cast("double").alias("fee"), margin.cast("double").alias("margin"),
+                          F.lit(1.0).alias("delivered")))
+    post = started >= ts_lit(FEE_CHANGE_AT)
+    rate = F.coalesce("delivered", F.lit(0.0))
+    out = new.join(delivered, "checkout_id", "left").groupBy("cart_band").agg(
+        count_when(~post).alias("pre_checkouts"), count_when(post).alias("post_checkouts"),
+        F.avg(F.when(~post, rate)).alias("pre_completion"), F.avg(F.when(post, rate)).alias("post_completion"),
+        F.avg(F.when(post, F.col("fee"))).alias("fee"), F.avg(F.when(post, F.col("margin"))).alias("margin"))
+    needed = F.when(F.col("margin") > F.col("fee"), F.col("post_completion") * F.col("margin") / (F.col("margin") - F.col("fee")))
+    out = out.withColumn("break_even_completion", needed).withColumn("pays_back", F.col("pre_completion") >= F.col("break_even_completion"))
+    return conform(out, "cart_band string, pre_checkouts bigint, post_checkouts bigint, pre_completion double, post_completion double, "
+                        "fee double, margin double, break_even_completion double, pays_back boolean")
+
+
+FEE_WAIVER_BREAK_EVEN_SQL = f"""
+WITH c AS (SELECT *, CASE WHEN subtotal < 199 THEN '<199' ELSE '199-398' END AS cart_band,
+                  checkout_started_at >= TIMESTAMPTZ '{FEE_CHANGE_AT}+00' AS post
+           FROM checkouts k WHERE subtotal < 399 AND NOT EXISTS (
+               SELECT 1 FROM shop_orders o WHERE o.user_id = k.user_id AND o.order_placed_at < k.checkout_started_at)),
+g AS (SELECT order_id, sum(unit_cost * quantity) AS goods FROM order_lines GROUP BY 1),
+d AS (SELECT checkout_id, o.handling_fee AS fee, order_value - refund_amount - fulfillment_cost - payment_processing_cost - coalesce(goods, 0) AS margin
+      FROM shop_orders o LEFT JOIN g USING (order_id) WHERE final_status = 'delivered'),
+r AS (SELECT cart_band, count(*) FILTER (WHERE NOT post) AS pre_checkouts, count(*) FILTER (WHERE post) AS post_checkouts,
+             avg((d.checkout_id IS NOT NULL)::INT) FILTER (WHERE NOT post) AS pre_completion,
+             avg((d.checkout_id IS NOT NULL)::INT) FILTER (WHERE post) AS post_completion,
+             avg(fee) FILTER (WHERE post) AS fee, avg(margin) FILTER (WHERE post) AS margin
+      FROM c LEFT JOIN d ON d.checkout_id = c.checkout_id GROUP BY 1),
+b AS (SELECT *, CASE WHEN margin > fee THEN post_completion * margin / (margin - fee) END AS break_even_completion FROM r)
+SELECT *, pre_completion >= break_even_completion AS pays_back FROM b
+"""

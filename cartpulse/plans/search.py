@@ -163,3 +163,42 @@ def approx_search_latency_percentiles(spark: SparkSession, data_dir: str,
             .select("week", "searches", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"),
                     F.col("q")[2].alias("p99_ms")))
     return conform(out, "week date, searches bigint, p50_ms int, p90_ms int, p99_ms int")
+
+
+def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users search for next in the session after a search without results, and whether that one finds something
+    and fills the cart before the search after it.
+
+    Searches and cart events of a session are sorted together: a search filled the cart if a cart event comes right after it.
+    """
+    t = Tables(spark, data_dir)
+    searches = t.searches.select("session_id", F.col("searched_at").alias("at"), F.lit(0).alias("cart"), F.col("search_id").alias("id"),
+                                 "user_id", norm_text("search_query").alias("query"), "result_count")
+    carts = t.app_events.filter(F.col("event_name") == "add_to_cart").select(
+        "session_id", F.col("event_timestamp").alias("at"), F.lit(1).alias("cart"), F.col("event_id").alias("id"))
+    session = Window.partitionBy("session_id")
+    rows = (searches.unionByName(carts, allowMissingColumns=True)
+                    .withColumn("carted", F.coalesce(F.lead("cart").over(session.orderBy("at", "cart", "id")), F.lit(0)))
+                    .filter(F.col("cart") == 0))
+    following = {f"next_{c}": F.lead(c).over(session.orderBy("at", "id")) for c in ("query", "result_count", "carted")}
+    pairs = rows.withColumns(following).filter((F.col("result_count") == 0) & (F.col("next_query") != F.col("query")))
+    out = pairs.groupBy("query", "next_query").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("users"),
+        count_when(F.col("next_result_count") > 0).alias("found"), F.sum("next_carted").alias("carted"))
+    out = out.withColumn("share", ratio("pairs", F.sum("pairs").over(Window.partitionBy("query"))))
+    return conform(out, "query string, next_query string, pairs bigint, users bigint, share double, found bigint, carted bigint")
+
+
+SEARCH_REFORMULATIONS_SQL = f"""
+WITH s AS (SELECT *, {_NORM_SQL} AS q FROM searches),
+n AS (SELECT session_id, user_id, q, result_count, lead(q) OVER w AS next_q, lead(result_count) OVER w AS next_count,
+             lead(searched_at) OVER w AS next_at, lead(searched_at, 2) OVER w AS end_at
+      FROM s WINDOW w AS (PARTITION BY session_id ORDER BY searched_at, search_id)),
+p AS (SELECT *, EXISTS (SELECT 1 FROM app_events e WHERE e.session_id = n.session_id AND e.event_name = 'add_to_cart'
+                        AND e.event_timestamp >= n.next_at AND (n.end_at IS NULL OR e.event_timestamp < n.end_at)) AS in_cart
+      FROM n WHERE result_count = 0 AND next_q <> q)
+SELECT q AS query, next_q AS next_query, count(*) AS pairs, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY q) AS share, count(*) FILTER (WHERE next_count > 0) AS found,
+       count(*) FILTER (WHERE in_cart) AS carted
+FROM p GROUP BY 1, 2
+"""

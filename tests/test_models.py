@@ -4,7 +4,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cartpulse.plans import models
-from cartpulse.sources.tables import read_table
+from cartpulse.sources.tables import Tables, read_table
 
 
 def _auc(df, score, label):
@@ -51,3 +51,19 @@ def test_expression_scores_match_the_fitted_model(spark):
     got = {(r.kind, r.x): r.score for r in ours.collect()}
     for r in theirs.collect():
         assert abs(got[(r.kind, r.x)] - r.p) < 1e-9
+
+
+def test_value_forecast_finds_the_best_customers(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    t, start = Tables(spark, data_dir), F.lit("2026-07-01").cast("timestamp")
+    rows = (models.customer_value_forecast(spark, data_dir).join(models.value_between(t.shop_orders, start, 28), "user_id", "left")
+            .join(t.app_sessions.filter(F.col("session_started_at") < start).groupBy("user_id").agg(F.max("session_started_at").alias("last")), "user_id", "left")
+            .fillna(0.0, ["actual_value"]).collect())
+    assert len(rows) == t.app_users.filter(F.col("first_seen_at") < start).count() and min(r.expected_value for r in rows) >= 0
+    total = sum(r.actual_value for r in rows)
+
+    def share(key):
+        return sum(r.actual_value for r in sorted(rows, key=lambda r: (-key(r), r.user_id))[:len(rows) // 5]) / total
+    ours, recent = share(lambda r: r.expected_value), share(lambda r: r.last.timestamp() if r.last else 0)
+    assert ours >= 0.9 * recent
+    assert abs(sum(r.expected_value for r in rows) - total) <= 0.4 * total
