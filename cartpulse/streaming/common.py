@@ -116,7 +116,7 @@ class BucketTable:
     that touches its bucket, so the table takes at most twice its size, and a reader has until then to finish.
     A batch that is replayed after its index was written is skipped; one that failed before starts afresh.
 
-    ``buckets`` is fixed for the life of a table. Choose it so that a bucket holds about 100 MB.
+    The first batch fixes the number of ``buckets``. Choose it so that a bucket will hold about 100 MB.
     """
 
     INDEX = "batch_id bigint, slots string, turn int"
@@ -130,15 +130,13 @@ class BucketTable:
         newest = None if found is None else found.orderBy(F.desc("batch_id")).first()  # of two rows
         if newest is None:
             return -1, "-" * self.buckets, 1
-        if len(newest["slots"]) != self.buckets:
-            raise ValueError(f"{self.path} has {len(newest['slots'])} buckets, not {self.buckets}")
         return newest["batch_id"], newest["slots"], newest["turn"]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+    def _bucket(self, slots: str) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(len(slots)))
 
-    def _touched(self, rows: DataFrame) -> list[int]:
-        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]  # at most as many as there are buckets
+    def _touched(self, slots: str, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self._bucket(slots)).distinct().collect()]  # at most as many as there are buckets
 
     def _rows(self, slots: str, buckets: Iterable[int]) -> DataFrame:
         folders = [f"{self.path}/rows/bucket={b}/slot={slots[b]}" for b in buckets if slots[b] != "-"]
@@ -148,9 +146,9 @@ class BucketTable:
         """The rows as of the last batch merged: all, or those with one of ``keys``, for which only their buckets are read."""
         slots = self.index()[1]
         if keys is None:
-            return self._rows(slots, range(self.buckets))
+            return self._rows(slots, range(len(slots)))
         wanted = keys.select(F.col(self.key).alias("_wanted")).distinct()
-        return self._rows(slots, self._touched(keys)).join(wanted, F.col(self.key).eqNullSafe(F.col("_wanted")), "left_semi")
+        return self._rows(slots, self._touched(slots, keys)).join(wanted, F.col(self.key).eqNullSafe(F.col("_wanted")), "left_semi")
 
     def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the stored rows of each bucket that ``changes`` touch by ``combine(stored, changes)``.
@@ -158,12 +156,12 @@ class BucketTable:
         ``combine`` returns one row for each key of either side.
         """
         merged, slots, turn = self.index()
-        touched = self._touched(changes) if batch_id > merged else []
+        touched = self._touched(slots, changes) if batch_id > merged else []
         if not touched:
             return
         new = "".join(slot if b not in touched else "1" if slot == "0" else "0" for b, slot in enumerate(slots))
-        rows = combine(self._rows(slots, touched), changes).withColumn("bucket", self._bucket())
-        self._write(rows.withColumn("slot", F.substring(F.lit(new), F.col("bucket") + 1, F.lit(1))).repartition("bucket"),
+        rows = combine(self._rows(slots, touched), changes).withColumn("bucket", self._bucket(slots))
+        self._write(rows.withColumn("slot", F.substring(F.lit(new), F.col("bucket") + 1, F.lit(1))).repartition(len(touched), "bucket"),
                     "rows", "bucket", "slot")
         # Two indexes take turns, so that the older one is whole while the other is written.
         self._write(self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(new).alias("slots"),

@@ -31,8 +31,8 @@ def order_times(log: DataFrame) -> DataFrame:
         F.min(F.when(status.isin("delivered", "cancelled") & at.isNotNull(), final)).alias("final"), F.max(at).alias("newest"))
 
 
-def times_table(spark: SparkSession, out_path: str) -> BucketTable:
-    return BucketTable(spark, f"{out_path}/times", TIMES_SCHEMA, "order_id")
+def times_table(spark: SparkSession, out_path: str, buckets: int = 64) -> BucketTable:
+    return BucketTable(spark, f"{out_path}/times", TIMES_SCHEMA, "order_id", buckets)
 
 
 def breached(sla_minutes: int) -> Column:
@@ -48,12 +48,12 @@ def passed(sla_minutes: int, now: datetime | None) -> Column:
 
 
 def start_sla_alerts(spark: SparkSession, source: str, out_path: str, checkpoint: str, sla_minutes: int = SLA_MINUTES,
-                     available_now: bool = True, max_files_per_trigger: int | None = None):
+                     available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = 64):
     """Stream the status log; keep order times, and write the alerts of each batch, under ``out_path``."""
     log = (stream_table(spark, source, "order_status_log", max_files_per_trigger)
            .select("order_id", "order_status", "status_timestamp"))
 
-    table = times_table(spark, out_path)
+    table = times_table(spark, out_path, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # What the next batch needs to know takes turns in two folders, so that a replay finds what its first run found.

@@ -49,8 +49,8 @@ def _combine_status(rows: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("event_ids")))).alias("event_ids"))
 
 
-def status_table(spark: SparkSession, path: str) -> BucketTable:
-    return BucketTable(spark, path, STATUS_STATE, "order_id")
+def status_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketTable:
+    return BucketTable(spark, path, STATUS_STATE, "order_id", buckets)
 
 
 def merge_status(table: BucketTable, batch: DataFrame, batch_id: int) -> None:
@@ -69,9 +69,9 @@ def status_view(state: DataFrame) -> DataFrame:
 
 
 def start_status_current(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None):
+                         available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = 64):
     """Stream status transitions into the current-status table."""
-    table = status_table(spark, table_path)
+    table = status_table(spark, table_path, buckets)
     stream = stream_table(spark, source, "order_status_log", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: merge_status(table, batch, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -147,8 +147,8 @@ def _combine_profile(rows: DataFrame) -> DataFrame:
         F.sum("sessions").cast("bigint").alias("sessions"), F.max("last_session_at").alias("last_session_at"))
 
 
-def profile_table(spark: SparkSession, path: str) -> BucketTable:
-    return BucketTable(spark, path, PROFILE_STATE, "user_id")
+def profile_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketTable:
+    return BucketTable(spark, path, PROFILE_STATE, "user_id", buckets)
 
 
 def merge_profiles(table: BucketTable, facts: DataFrame, batch_id: int) -> None:
@@ -166,9 +166,9 @@ def profile_view(state: DataFrame) -> DataFrame:
 
 
 def start_profile_upsert(spark: SparkSession, sources: dict[str, str], table_path: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None):
+                         available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = 64):
     """Stream app_users, shop_orders and app_sessions files into the profile table."""
-    table = profile_table(spark, table_path)
+    table = profile_table(spark, table_path, buckets)
     facts = profile_facts(
         users=stream_table(spark, sources["app_users"], "app_users", max_files_per_trigger),
         orders=stream_table(spark, sources["shop_orders"], "shop_orders", max_files_per_trigger),

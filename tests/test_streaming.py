@@ -164,8 +164,10 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
     merge([(7, 100), (600, 1)], 2)
     assert {r.id: r.n for r in table.read().collect()} == {**expected, 7: 111, 600: 1}
     assert {r.id: r.n for r in table.read(spark.createDataFrame([(7,), (None,), (999,)], "id bigint")).collect()} == {7: 111, None: 1}
-    with pytest.raises(ValueError, match="16 buckets"):
-        BucketTable(spark, table.path, table.schema_ddl, "id", buckets=32).read()
+    # The number of buckets stays as it was at first, whatever a later reader or writer asks for.
+    other = BucketTable(spark, table.path, table.schema_ddl, "id", buckets=32)
+    other.merge(spark.createDataFrame([(7, 1000)], "id bigint, n bigint"), 3, lambda a, b: a.unionByName(b).groupBy("id").agg(F.sum("n").alias("n")))
+    assert {r.id: r.n for r in other.read().collect()} == {**expected, 7: 1111, 600: 1}
 
 
 def test_sla_alert_raised_once_when_deadline_passes(spark, scratch_dir):
