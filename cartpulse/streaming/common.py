@@ -109,7 +109,7 @@ class DailyLog:
 
 
 class BucketTable:
-    """One row per key, kept up to date by micro-batches that rewrite only the hash buckets of their own keys.
+    """Rows by key, kept up to date by micro-batches that rewrite only the hash buckets of their own keys.
 
     Every bucket has two slots. A batch writes the unused slot of each bucket it touches, then a new index that says
     which slots hold; until then readers see the table as it was. A slot is written again by the next batch but one
@@ -153,7 +153,7 @@ class BucketTable:
     def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the stored rows of each bucket that ``changes`` touch by ``combine(stored, changes)``.
 
-        ``combine`` returns one row for each key of either side.
+        ``combine`` returns a row or more for each key of either side.
         """
         merged, slots, turn = self.index()
         touched = self._touched(slots, changes) if batch_id > merged else []
@@ -170,3 +170,10 @@ class BucketTable:
     def _write(self, rows: DataFrame, folder: str, *parts: str) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
              .parquet(f"{self.path}/{folder}"))
+
+
+def merge_batch(table: BucketTable, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the reduced rows of a micro-batch; ``combine`` reduces stored and new rows alike."""
+    changes = changes.persist()  # read once to find the buckets and once to merge
+    table.merge(changes, batch_id, lambda stored, new: combine(stored.unionByName(new)))
+    changes.unpersist()

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartpulse.functions.columns import band_left, json_field, json_object_ok
 from cartpulse.operators.shape import conform
 from cartpulse.sources.tables import SCHEMAS_DDL
-from cartpulse.streaming.common import DailyLog, read_batches, run_dir, run_until_caught_up, stream_table, table_glob, \
-    write_batch
+from cartpulse.streaming.common import BucketTable, DailyLog, merge_batch, read_batches, run_dir, run_until_caught_up, \
+    stream_table, table_glob, write_batch
 
 DISTINCT_EVENTS = SCHEMAS_DDL["app_events"] + ", properties_valid boolean"
 
@@ -67,17 +67,22 @@ def event_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------- live counts
 
 LIVE_FACTS = "event_id bigint, window_start timestamp, event_name string, user_id bigint"
-LIVE_DELTAS = "window_start timestamp, event_name string, events bigint, users bigint"
+LIVE_COUNTS = "window_start timestamp, event_name string, events bigint, users bigint"
+
+
+def counts_table(spark: SparkSession, out_path: str) -> BucketTable:
+    return BucketTable(spark, f"{out_path}/counts", LIVE_COUNTS, "window_start")
 
 
 def start_live_event_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                             window_minutes: int = 5, **trigger) -> StreamingQuery:
     """Per micro-batch, count first occurrences per (window, event name).
 
-    Each new event adds one to ``events``, each new user of a window one to ``users``. Every batch writes its
-    increments under ``out_path``; a window's counts are their sum, so late rows simply add a later
-    increment to an old window. The events seen so far are kept beside them, without their properties.
+    Each new event adds one to ``events``, each new user of a window one to ``users``. A batch adds its
+    increments to the stored counts of its windows, so a late row simply adds to an old window.
+    The events seen so far are kept beside them, without their properties.
     """
+    counts = counts_table(spark, out_path)
     log = DailyLog(spark, f"{out_path}/seen", LIVE_FACTS, "window_start")
     group = ["window_start", "event_name"]
 
@@ -89,17 +94,16 @@ def start_live_event_counts(spark: SparkSession, source: str, out_path: str, che
         users = log.new_rows(new.filter("user_id IS NOT NULL"), batch_id, [*group, "user_id"])
         deltas = new.select(*group, F.lit(1).alias("e"), F.lit(0).alias("u")).unionByName(
             users.select(*group, F.lit(0).alias("e"), F.lit(1).alias("u")))
-        write_batch(deltas.groupBy(*group).agg(F.sum("e").alias("events"), F.sum("u").alias("users")), f"{out_path}/counts", batch_id)
+        added = deltas.groupBy(*group).agg(F.sum("e").alias("events"), F.sum("u").alias("users"))
+        merge_batch(counts, added, batch_id, lambda rows: rows.groupBy(*group).agg(F.sum("events").alias("events"), F.sum("users").alias("users")))
 
     return start_event_job(spark, source, sink, checkpoint, **trigger)
 
 
 def live_counts_view(spark: SparkSession, out_path: str, window_minutes: int = 5) -> DataFrame:
-    """Current counts per (window, event name): the sum of all increments written so far."""
-    deltas = read_batches(spark, f"{out_path}/counts", LIVE_DELTAS)
-    out = (deltas.groupBy("window_start", "event_name")
-           .agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
-           .withColumn("window_end", F.col("window_start") + F.make_interval(mins=F.lit(window_minutes))))
+    """Current counts per (window, event name): all events read so far."""
+    out = counts_table(spark, out_path).read().withColumn(
+        "window_end", F.col("window_start") + F.make_interval(mins=F.lit(window_minutes)))
     return conform(out, "window_start timestamp, window_end timestamp, event_name string, events bigint, "
                         "users bigint")
 
@@ -107,7 +111,7 @@ def live_counts_view(spark: SparkSession, out_path: str, window_minutes: int = 5
 def live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts and distinct users per five-minute window and event name, maintained
     by a stream over app_events (late rows included, repeats once)."""
-    base = run_dir(spark, "event_counts", data_dir)
+    base = run_dir(spark, "event_window_counts", data_dir)
     run_until_caught_up(start_live_event_counts(spark, table_glob(data_dir, "app_events"), f"{base}/windows",
                                                 f"{base}/checkpoint"))
     return live_counts_view(spark, f"{base}/windows")

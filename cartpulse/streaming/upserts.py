@@ -7,25 +7,16 @@ the input into batches gives the same final table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import norm_label
 from cartpulse.operators.shape import conform
-from cartpulse.streaming.common import BucketTable, run_dir, run_until_caught_up, stream_table, table_glob
+from cartpulse.streaming.common import BucketTable, merge_batch, run_dir, run_until_caught_up, stream_table, table_glob
 
 TERMINAL_STATUSES = ("delivered", "cancelled")
 
 
-def merge_batch(table: BucketTable, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge one row per key of a micro-batch; ``combine`` reduces stored and new rows alike."""
-    changes = changes.persist()  # read once to find the buckets and once to merge
-    table.merge(changes, batch_id, lambda stored, new: combine(stored.unionByName(new)))
-    changes.unpersist()
-
-
 # ------------------------------------------------------------------------------ order status
 
 STATUS_STATE = ("order_id bigint, latest struct<ts: timestamp, id: bigint, status: string>, "
