@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartpulse.operators.shape import conform
 from cartpulse.plans.quality import enforced, header_expected, line_expected
 from cartpulse.session import job_dir
-from cartpulse.sources.tables import Tables, key_of, read_table
+from cartpulse.sources.tables import Tables, key_of
 
 #: Tables in the order in which they are judged, with the columns that refer to a parent's key.
 PARENTS = {
