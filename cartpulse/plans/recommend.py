@@ -11,23 +11,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import ts_lit
-from cartpulse.operators.shape import conform
+from cartpulse.operators.shape import conform, dealt
 from cartpulse.sources.tables import Tables
 
 #: How much a view, a cart addition and a purchase say about a user's interest.
 INTEREST = {"product_viewed": 1.0, "add_to_cart": 3.0, "purchase": 5.0}
 
 
-def product_histories(events: DataFrame, bought: DataFrame) -> DataFrame:
+#: Candidates that a user has for each of their events, about; tasks are sized by it.
+CANDIDATES_PER_EVENT = 10
+
+
+def product_histories(events: DataFrame, bought: DataFrame, size: int = 0) -> DataFrame:
     """``user_id, product_id, own``: each user's interest in each product, as shares that sum to 1.
 
     ``events`` has views and cart additions, one row per event; ``bought`` one row per order line. Products per user are bounded by
-    the range of goods, however many events there are.
+    the range of goods, however many events there are. A user's products lie in one task; there are as many tasks as the candidates
+    of about ``size`` events need.
     """
     weight = F.create_map(*[F.lit(x) for pair in INTEREST.items() for x in pair])
     rows = events.select("user_id", "product_id", "event_name").unionByName(
         bought.select("user_id", "product_id", F.lit("purchase").alias("event_name")))
     per = rows.groupBy("user_id", "product_id").agg(F.sum(weight[F.col("event_name")]).alias("w"))
+    per = dealt(per, CANDIDATES_PER_EVENT * size, "user_id")
     return per.withColumn("own", F.col("w") / F.sum("w").over(Window.partitionBy("user_id"))).drop("w")
 
 
@@ -50,18 +56,25 @@ def bought_together(bought: DataFrame, least_orders: int = 5, neighbours: int =
     return shares.select("product_id", "share"), raised.select("a", "b", "excess")
 
 
-def recommend(events: DataFrame, bought: DataFrame, products: DataFrame, n: int = 10, own_weight: float = 0.3) -> DataFrame:
-    """``user_id, rank, product_id, score``: the ``n`` best active products for every user with a history."""
+def recommend(events: DataFrame, bought: DataFrame, products: DataFrame, n: int = 10, own_weight: float = 0.3, size: int = 0) -> DataFrame:
+    """``user_id, rank, product_id, score``: the ``n`` best active products for every user with a history.
+
+    What each product speaks for is a short list, bounded by the range of goods. It goes to the users' tasks, so that their candidates, many
+    times the events, are scored where they arise and never shuffled. ``size`` is about the number of events.
+    """
     known = products.select("product_id", "is_active").distinct()
-    histories = product_histories(events, bought).join(known.select("product_id"), "product_id")
+    sources = known.select(F.col("product_id").alias("a")).distinct()
     shares, raised = bought_together(bought)
     active = (known.where("is_active").join(shares, "product_id", "left").select("product_id", F.coalesce("share", F.lit(0.0)).alias("share")))
     popular = active.orderBy(F.desc("share"), "product_id").limit(n)
-    near = histories.join(raised, F.col("product_id") == F.col("a")).select("user_id", F.col("b").alias("product_id"), (F.col("own") * F.col("excess")).alias("s"))
-    candidates = (histories.select("user_id", "product_id", (F.col("own") * own_weight).alias("s")).unionByName(near)
-                  .unionByName(histories.select("user_id").distinct().crossJoin(F.broadcast(popular.select("product_id"))).withColumn("s", F.lit(0.0))))
-    scored = (candidates.groupBy("user_id", "product_id").agg(F.sum("s").alias("s")).join(active, "product_id")
-                        .select("user_id", "product_id", (F.col("s") + F.col("share")).alias("score")))
+    speaks_for = (raised.join(sources, "a").select("a", "b", "excess")
+                        .unionByName(sources.select("a", F.col("a").alias("b"), F.lit(own_weight).alias("excess")))
+                        .unionByName(sources.crossJoin(F.broadcast(popular.select(F.col("product_id").alias("b")))).withColumn("excess", F.lit(0.0)))
+                        .groupBy("a", "b").agg(F.sum("excess").alias("weight"))
+                        .join(active.withColumnRenamed("product_id", "b"), "b"))
+    scored = (product_histories(events, bought, size).withColumnRenamed("product_id", "a").join(F.broadcast(speaks_for), "a")
+              .groupBy("user_id", F.col("b").alias("product_id"))
+              .agg((F.sum(F.col("own") * F.col("weight")) + F.max("share")).alias("score")))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= n)
 
@@ -74,4 +87,4 @@ def product_recommendations(spark: SparkSession, data_dir: str, until: str = "20
                .dropDuplicates(["event_id"]))
     orders = t.shop_orders.where(F.col("order_placed_at") < ts_lit(until)).select("order_id", "user_id")
     bought = t.order_lines.select("order_id", "product_id").join(orders, "order_id")
-    return conform(recommend(events, bought, t.products), "user_id bigint, rank int, product_id bigint, score double")
+    return conform(recommend(events, bought, t.products, size=t.app_events.count()), "user_id bigint, rank int, product_id bigint, score double")

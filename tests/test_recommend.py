@@ -38,3 +38,12 @@ def test_scores_follow_baskets_and_interest(spark):
     rows = recommend.recommend(events, spark.createDataFrame(bought, "order_id long, user_id long, product_id long"), products, n=4).collect()
     lists = {u: [r.product_id for r in sorted(rows, key=lambda r: r["rank"]) if r.user_id == u] for u in {r.user_id for r in rows}}
     assert (lists[50], lists[51], lists[99]) == ([2, 1, 3, 5], [3, 1, 2, 5], [3, 1, 2, 5])
+
+
+def test_candidates_are_scored_without_a_shuffle(spark):
+    events = spark.createDataFrame([(1, 50, "product_viewed", 1)], "event_id long, user_id long, event_name string, product_id long")
+    bought = spark.createDataFrame([(1, 60, 1), (1, 60, 2)], "order_id long, user_id long, product_id long")
+    products = spark.createDataFrame([(1, True), (2, True)], "product_id long, is_active boolean")
+    plan = recommend.recommend(events, bought, products)._jdf.queryExecution().executedPlan().toString()
+    after_the_lists_are_joined = plan.split("BroadcastHashJoin")[0]
+    assert "HashAggregate" in after_the_lists_are_joined and "Exchange" not in after_the_lists_are_joined
