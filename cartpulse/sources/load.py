@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.operators.shape import dealt
 from cartpulse.session import job_dir
 from cartpulse.sources.tables import REQUIRED_COLUMNS, TABLE_NAMES, read_table
 
@@ -74,8 +75,9 @@ def validate(df: DataFrame, table: str) -> DataFrame:
 def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> dict[str, int]:
     """Validate one table and write ``typed/<table>`` and ``quarantine/<table>`` (overwrite)."""
     src = read_table(spark, data_dir, table)
+    rows_read = src.count()
     dedup = table == "app_events"
-    checked = validate(src.dropDuplicates() if dedup else src, table)
+    checked = validate(dealt(src, rows_read, *src.columns).dropDuplicates() if dedup else src, table)
     # Both outputs come from the same rows: when they cost a de-duplicating shuffle,
     # keep them (memory, spilling to disk) for the second write instead of shuffling
     # again; lost blocks are recomputed from lineage. Plain tables are just re-scanned.
@@ -92,7 +94,6 @@ def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) ->
     finally:
         if dedup:
             checked.unpersist()
-    rows_read = src.count()
     written, quarantined_n = typed_obs.get["n"], quar_obs.get["n"]
     return {"rows_read": rows_read, "rows_written": written, "rows_quarantined": quarantined_n,
             "repeats_removed": rows_read - written - quarantined_n}

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
+from cartpulse.operators import shape
 from cartpulse.sources import load, snapshots
-from cartpulse.sources.tables import TABLE_NAMES, key_of
+from cartpulse.sources.tables import TABLE_NAMES, key_of, schema_of
 
 from .helpers import assert_matches_sql, duck
 
@@ -45,6 +46,18 @@ def test_raw_table_load_accounts_for_every_row(spark, odd_dir, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/typed/stores").count() == report["stores"]["rows_written"]
 
 
+def test_a_larger_event_table_is_loaded_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(shape, "ROWS_PER_TASK", 20)
+    values = {"event_id": "id % 290", "user_id": "1", "session_id": "1", "event_name": "'app_open'", "event_timestamp": "timestamp'2026-03-01'",
+              "ingested_at": "timestamp'2026-03-01'", "event_properties": "'{}'"}
+    rows = spark.range(300).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema_of("app_events")])
+    rows.write.parquet(f"{scratch_dir}/in/app_events.parquet")
+    counts = load.load_table(spark, f"{scratch_dir}/in", "app_events", f"{scratch_dir}/out")
+    assert counts == {"rows_read": 300, "rows_written": 290, "rows_quarantined": 0, "repeats_removed": 10}
+    files = [f for f in os.listdir(f"{scratch_dir}/out/typed/app_events") if f.endswith(".parquet")]
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_csv_snapshot_round_trip_is_lossless(spark, odd_dir, scratch_dir):
     con = duck(odd_dir)
     for r in snapshots.csv_snapshot_load(spark, odd_dir, scratch_dir).collect():
