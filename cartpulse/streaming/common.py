@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartpulse.operators.shape import dealt
 from cartpulse.session import job_dir
 from cartpulse.sources.tables import schema_of, use_utc
 
@@ -87,18 +88,21 @@ class DailyLog:
 
     def new_rows(self, batch: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
         """The rows of ``batch``, one for each value of ``keys``, that no earlier batch has stored."""
-        rows = batch.dropDuplicates(keys)
-        days = [str(r[0]) for r in batch.select(self._day()).distinct().collect()]  # bounded by the calendar
-        if not days:
+        sizes = {str(r[0]): r[1] for r in batch.groupBy(self._day()).count().collect()}  # bounded by the calendar
+        rows = dealt(batch, sum(sizes.values()), *keys).dropDuplicates(keys)
+        if not sizes:
             return rows
-        stored = read_if_there(self.spark, f"{self.path}/day={{{','.join(days)}}}", f"{self.schema_ddl}, batch_id bigint", self.path)
+        stored = read_if_there(self.spark, f"{self.path}/day={{{','.join(sizes)}}}", f"{self.schema_ddl}, batch_id bigint", self.path)
         if stored is None:
             return rows
         return rows.join(stored.filter(F.col("batch_id") < batch_id).select(*keys), keys, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's new rows. The same batch always has the same new rows, so a replay replaces all it wrote."""
-        (rows.withColumn("day", self._day()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        """Write a batch's new rows. The same batch always has the same new rows, so a replay replaces all it wrote.
+
+        Rows are brought together by day first, or every task would write a file for each day.
+        """
+        (rows.withColumn("day", self._day()).withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "day")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path))
 
     def read(self, batch_id: int | None = None) -> DataFrame:

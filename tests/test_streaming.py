@@ -244,6 +244,20 @@ def test_a_replayed_batch_changes_nothing(spark, scratch_dir):
     assert [r.id for r in log.read(1).collect()] == [3]
 
 
+def test_a_larger_batch_means_more_tasks_but_not_more_files(spark, scratch_dir, monkeypatch):
+    from cartpulse.operators import shape
+    from cartpulse.streaming.common import DailyLog
+    monkeypatch.setattr(shape, "ROWS_PER_TASK", 10)
+    log = DailyLog(spark, os.path.join(scratch_dir, "log"), "id bigint, at timestamp", "at")
+    batch = spark.range(200).selectExpr("id % 190 AS id", "timestamp'2026-03-01' + make_interval(0, 0, 0, cast(id % 190 % 2 AS int)) AS at")
+    new = log.new_rows(batch, 0, ["id"])
+    assert new.rdd.getNumPartitions() == 20
+    log.append(new, 0)
+    assert sorted(r.id for r in log.read().collect()) == list(range(190))
+    for day in ("2026-03-01", "2026-03-02"):
+        assert len([f for f in os.listdir(f"{scratch_dir}/log/day={day}/batch_id=0") if f.endswith(".parquet")]) == 1
+
+
 @pytest.mark.parametrize("order", ["ingested_at", "event_id"])
 def test_streamed_sessions_equal_one_pass(spark, data_root, scratch_dir, order):
     from cartpulse.streaming import sessions
