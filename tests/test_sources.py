@@ -65,6 +65,16 @@ def test_csv_snapshot_round_trip_is_lossless(spark, odd_dir, scratch_dir):
         assert (r["rows_loaded"], r["rows_equal"], r["bad_rows"]) == (n, n, 0), r
 
 
+def test_large_csv_snapshots_come_as_many_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 2)
+    stores = spark.range(5).selectExpr("id AS store_id", "concat('A\\n', id) AS store_name", "'Pune' AS city", "'Baner' AS zone", "date'2024-01-01' AS opened_at",
+                                       "true AS is_active").coalesce(1)
+    snapshots.write_csv(stores, "stores", f"{scratch_dir}/stores")
+    assert len([f for f in os.listdir(f"{scratch_dir}/stores") if f.endswith(".csv")]) == 3
+    back = snapshots.read_csv(spark, "stores", f"{scratch_dir}/stores")
+    assert snapshots.multiset_overlap(back, stores).first() == (5, 5, 0)
+
+
 def test_csv_load_reports_unparsable_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "stores_bad")
     os.makedirs(path)
