@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
@@ -29,19 +30,43 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.llm.common import table, work_path, written
-from cartpulse.llm.hashing import chunks
+from cartpulse.llm.hashing import chunks, text_bytes
 
 MANIFEST = "part int, tokens string, offsets string, ids string, width int, n_docs long, n_tokens long"
-#: Encoded words that a task remembers; it starts anew beyond them.
-REMEMBERED = 1_000_000
-
-
-def encoder(path: str, width: int, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
-    """A function from texts to their ids as bytes, each with the end id.
-
-    Tokenizers that split before every single space can encode word by word, and then each
-    distinct word is encoded once. Texts with other white space around a space, or with the
-    string of a special token, are encoded as a whole, as are all texts of other tokenizers.
+#: Bytes of text that a task encodes at a time, and bytes of distinct pieces that the tokenizer gets at a time.
+CHUNK, BLOCK = 1 << 24, 1 << 16
+#: Letters, other visible characters, and first bytes of characters that are never white space (all but
+#: four of those beyond ASCII). By byte.
+_LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+_SIGN = np.array([32 < i < 127 for i in range(256)]) & ~_LETTER
+_SOLID = _LETTER | _SIGN | np.array([i >= 0xC3 and i not in (0xE1, 0xE2, 0xE3) for i in range(256)])
+#: Stands before pieces that don't begin with a space, so that the one before can't run on into them.
+_BREAK = b" a\n"
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Where bytes of text can be cut so that a byte-level tokenizer gives the same ids for the pieces.
+
+    It splits before a single space, between a letter and another sign, and around a single line break.
+    Cuts that depend on more than the neighbouring bytes are left out.
+    """
+    cut = np.zeros(len(data), bool)
+    if len(data) > 1:
+        letter, sign, line = _LETTER[data], _SIGN[data], data == 10
+        cut[:-1] = (data[:-1] == 32) & _SOLID[data[1:]]
+        cut[1:] |= letter[:-1] & sign[1:]
+        seen = letter | sign
+        line[1:] &= seen[:-1]
+        cut[1:] |= line[1:]
+        cut[2:] |= line[1:-1] & seen[2:]
+    return cut
+
+
+def encoder(path: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the ids of all of them, each text's followed by the end id, and how many each has.
+
+    For byte-level tokenizers texts are cut into pieces, and each distinct piece is encoded once.
+    Texts with the string of a special token are encoded as a whole, as are all texts of other tokenizers.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -49,29 +74,72 @@ def encoder(path: str, width: int, end_id: int) -> Callable[[list[str]], Iterato
 
     tokenizer = Tokenizer.from_file(path)
     split = tokenizer.pre_tokenizer
-    by_word = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
-               and tokenizer.normalizer is None)
-    special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    whole = re.compile("|".join([r" \s", r" \Z", *special]))
-    end = end_id.to_bytes(width, "little")
-    known: dict[str | tuple[str], bytes] = {}
-
-    def ids(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, f"<u{width}").tobytes()
-                for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if not by_word or whole.search(text):
-                yield ids([text])[0] + end
-                continue
-            words: list = text.split(" ")
-            words[0] = (words[0],)
-            if len(known) > REMEMBERED:
-                known.clear()
-            if new := [w for w in set(words) if w not in known]:
-                known.update(zip(new, ids([w[0] if isinstance(w, tuple) else f" {w}" for w in new])))
-            yield b"".join(map(known.__getitem__, words)) + end
+    in_pieces = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                 and tokenizer.normalizer is None)
+    special = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+    vocabulary = tokenizer.get_vocab()
+    size = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # bytes that each id stands for
+    size[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    del vocabulary
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def has_special(texts: pa.Array) -> np.ndarray:
+        if not special:
+            return np.zeros(len(texts), bool)
+        return pc.match_substring_regex(texts, special).to_numpy(zero_copy_only=False)
+
+    def encode_joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces end to end, where each piece's ids begin and end, and whether they fit the piece."""
+        parts = [p if p[0] == 32 else _BREAK + p for p in pieces]
+        ends = np.cumsum([len(p) for p in parts])
+        begins = ends - [len(p) for p in pieces]
+        blocks = [0, *(np.flatnonzero(np.diff(ends // BLOCK)) + 1).tolist(), len(parts)]
+        found = np.concatenate([ids([b"".join(parts[a:b]).decode()])[0] for a, b in zip(blocks, blocks[1:])])
+        places = np.append(0, np.cumsum(size[found]))
+        first, last = np.searchsorted(places, begins), np.searchsorted(places, ends)
+        fits = places[np.minimum(first, len(found))] == begins
+        fits &= (places[np.minimum(last, len(found))] == ends) & (places[-1] == ends[-1])
+        return found, first, last, fits
+
+    def cut_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The number of each piece among the distinct ones, how many pieces there are up to each text's end, and those."""
+        data, at = text_bytes(texts)
+        cut = piece_starts(data) if in_pieces else np.zeros(len(data), bool)
+        for i in np.flatnonzero(has_special(texts)):
+            cut[at[i]:at[i + 1]] = False
+        cut[at[:-1][np.diff(at) > 0]] = True
+        starts = np.append(np.flatnonzero(cut), len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+        return pieces.indices.to_numpy(), np.searchsorted(starts[:-1], at[1:].astype(np.int32)), pieces.dictionary
+
+    def encode_distinct(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces and the end id, and where each one's ids begin and end; those of the end id come last."""
+        symbols, begins = text_bytes(pieces)
+        head, second = symbols[begins[:-1]], np.append(symbols, 0)[begins[:-1] + 1]
+        joined = (_LETTER | _SIGN)[head] | (head == 32) & _SOLID[second] & (np.diff(begins) > 1)
+        joined &= in_pieces & ~has_special(pieces)
+        first, last = np.zeros((2, len(pieces) + 1), np.int32)
+        known = np.zeros(0, np.uint32)
+        if len(some := np.flatnonzero(joined)):
+            known, first[some], last[some], joined[some] = encode_joined(pieces.take(pa.array(some)).cast(pa.binary()).to_pylist())
+        alone = np.flatnonzero(~joined)
+        each = [*ids(pieces.take(pa.array(alone)).to_pylist()), np.array([end_id], np.uint32)]
+        alone = np.append(alone, len(pieces))
+        last[alone] = len(known) + np.cumsum([len(x) for x in each])
+        first[alone] = last[alone] - [len(x) for x in each]
+        return np.concatenate([known, *each]), first, last
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes, text_ends, pieces = cut_up(texts)
+        known, first, last = encode_distinct(pieces)
+        codes = np.insert(codes, text_ends, len(pieces))
+        counts = (last - first)[codes]
+        ends = np.cumsum(counts, dtype=np.int32)
+        at = np.repeat(first[codes] - ends + counts, counts)
+        at += np.arange(len(at), dtype=np.int32)
+        return known[at], np.diff(ends[text_ends + np.arange(len(texts))], prepend=0)
 
     return encode
 
@@ -95,26 +163,27 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        encode, part = encoder(tokenizer_path, width, end_id), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer_path, end_id), TaskContext.get().partitionId()
         name = f"{root}/{part:06d}-{uuid.uuid4().hex}"
-        ends, ids, out = [0], None, None
-        for batch in chunks(batches, "text"):
+        counts, ids, out = [np.zeros(1, np.int64)], None, None
+        for batch in chunks(batches, "text", CHUNK):
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{name}.tokens")
                 ids = pq.ParquetWriter(f"{name}.ids", pa.schema([batch.schema.field("doc_id")]), filesystem=store)
-            for data in encode(batch.column("text").to_pylist()):
-                out.write(data)
-                ends.append(ends[-1] + len(data) // width)
+            tokens, each = encode(batch.column("text"))
+            out.write(tokens.astype(f"<u{width}").tobytes())
+            counts.append(each)
             ids.write_batch(batch.select(["doc_id"]))
         if out is not None:
             out.close()
             ids.close()
+            ends = np.cumsum(np.concatenate(counts))
             with store.open_output_stream(f"{name}.offsets") as offsets:
-                offsets.write(np.array(ends, "<i8").tobytes())
+                offsets.write(ends.astype("<i8").tobytes())
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "tokens": f"{name}.tokens", "offsets": f"{name}.offsets", "ids": f"{name}.ids",
-                "width": width, "n_docs": len(ends) - 1, "n_tokens": ends[-1]}], schema=_arrow_manifest())
+                "width": width, "n_docs": len(ends) - 1, "n_tokens": int(ends[-1])}], schema=_arrow_manifest())
 
     order = [*keys, "row"]
     files = written(rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")

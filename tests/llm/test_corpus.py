@@ -155,6 +155,34 @@ def test_token_files_round_trip(docs, nothing):
     assert token_files.read_token_files(token_files.write_token_files(nothing, path)).count() == 0
 
 
+def test_texts_get_the_ids_of_the_tokenizer_and_each_piece_is_encoded_once(monkeypatch):
+    import tokenizers
+    path, given = token_files.tokenizer_file(), []
+    whole = tokenizers.Tokenizer.from_file(path)
+
+    class Counting:
+        from_file = staticmethod(lambda _: Counting())
+
+        def __getattr__(self, name):
+            if not name.startswith("encode_batch"):
+                return getattr(whole, name)
+            return lambda texts, **options: given.extend(texts) or getattr(whole, name)(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    signs = [*" \n\t\r.,!-_'7aé…中\u00a0\u3000\u0085\u2028\x1c\x00\u0301", "  ", "\n\n", "'s", "don't", "École", "word", "<|endoftext|>", "<|", "|>"]
+    draw = random.Random(3)
+    odd = [None, "", " ", *["".join(draw.choices(signs, k=draw.randrange(1, 14))) for _ in range(3000)]]  # made-up texts
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "light") for b in ("ly", "ness", "ful", "less")]
+    lines = [f"{a}.\n{b}, {a}!  {b}?" for a in words for b in words]
+    for texts in (odd, lines):
+        given.clear()
+        ids, counts = token_files.encoder(path, 2)(pa.array(texts, pa.string()))
+        expected = [[*whole.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+        assert counts.tolist() == [len(x) for x in expected]
+        assert ids.tolist() == [i for x in expected for i in x]
+    assert sum(map(len, given)) < sum(map(len, lines)) / 10
+
+
 def test_mix_meets_its_targets(spark, nothing):
     sizes = {"a": 3000, "b": 300, "c": 1000, None: 500}
     rows = [(i, words(20, i), s) for s, n in sizes.items() for i in range(n)]
