@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartpulse.llm.common import row_digest, table, written
 from cartpulse.llm.decontamination import bit_table
@@ -76,6 +77,17 @@ def signatures(docs: DataFrame, trees: int, length: int, shingle: int) -> DataFr
     return docs.mapInArrow(sign, f"row_key binary, doc_id {kind}, set_a long, set_b long, prefixes array<long>")
 
 
+def with_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """``texts`` with ``shingles``, the sorted distinct shingles as 64-bit numbers end to end, in place of ``text``."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text", CHUNK):
+            hashes, at = shingle_sets(batch.column("text"), shingle)
+            sets = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer((at * 8).astype(np.int32)), pa.py_buffer(hashes)])
+            yield batch.drop_columns("text").append_column("shingles", sets)
+
+    return texts.mapInArrow(hashed, StructType([f for f in texts.schema if f.name != "text"]).add("shingles", "binary"))
+
+
 def compare(threshold: float):
     """A function that compares the texts of each tile and returns ``row_key, links, parent``."""
     schema = pa.schema([("row_key", pa.binary()), ("links", pa.int64()), ("parent", pa.binary())])
@@ -178,17 +190,12 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, tre
                                           F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2).alias("side")).alias("m")))
     members = written(members.groupBy("key").agg(F.collect_list("m").alias("tiles")), "members")
 
-    def sets(column: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(column), 64):
-            hashes, at = shingle_sets(column.slice(start, 64), shingle)
-            out += [hashes[a:b].tobytes() for a, b in zip(at, at[1:])]
-        return pa.array(out, pa.binary())
-
-    compared = (marked(texts, members).join(members, F.col("row_key") == F.col("key")).drop("key")
-                     .select("row_key", F.arrow_udf(sets, "binary")("text").alias("shingles"), F.explode("tiles").alias("m"))
-                     .select("row_key", "shingles", "m.*")
-                     .join(classes.select(F.col("key").alias("row_key"), "copies", "prefixes"), "row_key")
+    # All joins by row come before the hashing, after which Spark no longer knows how the rows are dealt.
+    fetched = (marked(texts, members).join(members, F.col("row_key") == F.col("key")).drop("key")
+                     .join(classes.select(F.col("key").alias("row_key"), "copies", "prefixes"), "row_key"))
+    compared = (with_shingles(fetched.select("row_key", "text", "copies", "prefixes", "tiles"), shingle)
+                     .select("row_key", "shingles", "copies", "prefixes", F.explode("tiles").alias("m"))
+                     .select("row_key", "shingles", "copies", "prefixes", "m.*")
                      .repartition("tile").sortWithinPartitions("tile")
                      .mapInArrow(compare(threshold), "row_key binary, links long, parent binary"))
     compared = written(compared, "compared")

@@ -22,15 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.llm.common import held_out, table, written
-from cartpulse.llm.hashing import term_hashes
+from cartpulse.llm.hashing import cuts, term_hashes
 from cartpulse.llm.labels import training_labels
 
 #: Terms are numbered by this many bits of their hash.
 TERM_BITS = 22
 #: Besides whole words, their first bytes in these numbers are terms, so that inflected and compound forms share some.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: Texts that are hashed at a time hold about so many bytes.
-CHUNK = 1 << 21
+#: Bytes of text that a task hashes at a time; what it holds is up to a hundred times that.
+CHUNK = 1 << 18
 
 
 def document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,8 +41,7 @@ def document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pieces(texts: pa.Array) -> list[pa.Array]:
     """The array in slices of about ``CHUNK`` bytes."""
-    step = max(1, len(texts) * CHUNK // max(CHUNK, texts.nbytes))
-    return [texts.slice(i, step) for i in range(0, len(texts), step)]
+    return [texts.slice(a, b - a) for a, b in cuts(texts, CHUNK)]
 
 
 def distinct_terms(texts: pa.Array) -> pa.Array:

@@ -62,6 +62,13 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates.similar_texts(nothing).count() == 0
 
 
+def test_long_texts_that_stand_together_are_scored_in_small_slices():
+    texts = pa.array(["ab " * 30_000] * 40 + ["short"] * 10_000 + [None])
+    parts = toxicity.pieces(texts)
+    assert pa.concat_arrays(parts).equals(texts)
+    assert max(sum(len(t or "") for t in part.to_pylist()) for part in parts) <= toxicity.CHUNK + 90_000
+
+
 def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 7)
     base = words(200, 9).split()
