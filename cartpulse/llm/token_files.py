@@ -30,11 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.llm.common import table, work_path, written
-from cartpulse.llm.hashing import chunks, text_bytes
+from cartpulse.llm.hashing import chunks, cuts, text_bytes
 
 MANIFEST = "part int, tokens string, offsets string, ids string, width int, n_docs long, n_tokens long"
 #: Bytes of text that a task encodes at a time, and bytes of distinct pieces that the tokenizer gets at a time.
 CHUNK, BLOCK = 1 << 24, 1 << 16
+#: Bytes of text that are cut into pieces, and put together from their ids, at a time.
+PART = 1 << 20
 #: Letters, other visible characters, and first bytes of characters that are never white space (all but
 #: four of those beyond ASCII). By byte.
 _LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
@@ -106,11 +108,15 @@ def encoder(path: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np
     def cut_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The number of each piece among the distinct ones, how many pieces there are up to each text's end, and those."""
         data, at = text_bytes(texts)
-        cut = piece_starts(data) if in_pieces else np.zeros(len(data), bool)
-        for i in np.flatnonzero(has_special(texts)):
-            cut[at[i]:at[i + 1]] = False
-        cut[at[:-1][np.diff(at) > 0]] = True
-        starts = np.append(np.flatnonzero(cut), len(data)).astype(np.int32)
+        whole, starts = has_special(texts), []
+        for a, b in cuts(texts, PART):
+            part = data[at[a]:at[b]]
+            cut = piece_starts(part) if in_pieces else np.zeros(len(part), bool)
+            for i in a + np.flatnonzero(whole[a:b]):
+                cut[at[i] - at[a]:at[i + 1] - at[a]] = False
+            cut[(at[a:b] - at[a])[np.diff(at[a:b + 1]) > 0]] = True
+            starts.append((np.flatnonzero(cut) + at[a]).astype(np.int32))
+        starts = np.concatenate([*starts, np.array([len(data)], np.int32)])
         pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
         return pieces.indices.to_numpy(), np.searchsorted(starts[:-1], at[1:].astype(np.int32)), pieces.dictionary
 
@@ -135,11 +141,18 @@ def encoder(path: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np
         codes, text_ends, pieces = cut_up(texts)
         known, first, last = encode_distinct(pieces)
         codes = np.insert(codes, text_ends, len(pieces))
-        counts = (last - first)[codes]
-        ends = np.cumsum(counts, dtype=np.int32)
-        at = np.repeat(first[codes] - ends + counts, counts)
-        at += np.arange(len(at), dtype=np.int32)
-        return known[at], np.diff(ends[text_ends + np.arange(len(texts))], prepend=0)
+        text_ends = text_ends + np.arange(1, len(texts) + 1)
+        del pieces
+        counts = last - first
+        out, each, done = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+        for a, b in cuts(texts, PART):
+            some, ends = codes[done:text_ends[b - 1]], text_ends[a:b] - done
+            done = text_ends[b - 1]
+            n = counts[some]
+            sums = np.cumsum(n, dtype=np.int64)
+            out.append(known[np.repeat(first[some] - sums + n, n) + np.arange(sums[-1])])
+            each.append(np.diff(sums[ends - 1], prepend=0))
+        return np.concatenate(out), np.concatenate(each)
 
     return encode
 
