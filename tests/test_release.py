@@ -16,7 +16,7 @@ from .helpers import assert_matches_sql
 def tables(data_root, scratch_dir):
     """The odd tables in a folder of their own, so that a test may add rows."""
     for name in release.PARENTS:
-        shutil.copy(os.path.join(data_root, "odd", f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(data_root, "odd", f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
     return scratch_dir
 
 
